@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from epitrends.plans import analyses as A
+from epitrends.plans import quality as Q
+from epitrends.plans import trends as T
 from epitrends.sources.tables import OBSERVATION_TABLE, declare_and_load, read_observations
 
 Analysis = Callable[[DataFrame], DataFrame]
@@ -196,3 +198,121 @@ def world_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_days_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten days with the largest calendar-order world increases."""
     return A.top_days(_obs(spark, data_dir), k=10, order="time")
+
+
+# --------------------------------------------------------------------------
+# Trends
+
+
+def series_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new confirmed, deaths and recovered per series."""
+    return T.series_daily_increments(_obs(spark, data_dir))
+
+
+def country_daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new cases per country in calendar order."""
+    return T.country_daily_new_cases(_obs(spark, data_dir))
+
+
+def country_rolling_7day_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day trailing average of daily new cases per country."""
+    return T.country_rolling_7day_new_cases(_obs(spark, data_dir))
+
+
+def country_monthly_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cumulative and new cases per country."""
+    return T.country_monthly_new_cases(_obs(spark, data_dir))
+
+
+def country_monthly_new_cfr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly new deaths over new cases per country."""
+    return T.country_monthly_new_cfr(_obs(spark, data_dir))
+
+
+def world_daily_carry_forward_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World daily totals with silent series carried at their last value."""
+    return T.world_daily_carry_forward_totals(_obs(spark, data_dir))
+
+
+def country_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's day of largest daily new cases."""
+    return T.country_peak_day(_obs(spark, data_dir))
+
+
+def country_first_case_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First case and first death date per country."""
+    return T.country_first_case_dates(_obs(spark, data_dir))
+
+
+def country_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly new cases per country and week-over-week ratio."""
+    return T.country_weekly_growth(_obs(spark, data_dir))
+
+
+def country_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of countries by monthly new cases."""
+    return T.country_rank_by_month(_obs(spark, data_dir))
+
+
+def active_cases_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active cases per country on its latest day."""
+    return T.active_cases_by_country(_obs(spark, data_dir))
+
+
+def world_daily_cfr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World daily cumulative cases, deaths and their ratio."""
+    return T.world_daily_cfr(_obs(spark, data_dir))
+
+
+def world_weekly_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World new cases per week."""
+    return T.world_weekly_new_cases(_obs(spark, data_dir))
+
+
+def latest_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest cases by series, country and world."""
+    return T.latest_totals_rollup(_obs(spark, data_dir))
+
+
+def increment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly vs daily world totals per month."""
+    return T.increment_reconciliation(_obs(spark, data_dir))
+
+
+def country_growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent exponential growth rate and doubling time per country."""
+    return T.country_growth_rate(_obs(spark, data_dir))
+
+
+def approx_distinct_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct provinces per country."""
+    return T.approx_distinct_provinces(_obs(spark, data_dir))
+
+
+def approx_new_case_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily new cases per country."""
+    return T.approx_new_case_quantiles(_obs(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Data quality
+
+
+def downward_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log of downward revisions of cumulative measures."""
+    return Q.downward_revisions(_obs(spark, data_dir))
+
+
+def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series that stopped reporting."""
+    return Q.stale_series(_obs(spark, data_dir))
+
+
+def duplicate_series_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series-days delivered more than once."""
+    return Q.duplicate_series_days(_obs(spark, data_dir))
+
+
+def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality counts per delivered file."""
+    return Q.observation_quality_report(_obs(spark, data_dir))

@@ -71,7 +71,11 @@ def create_observation_table(
     ensure_database(spark, table)
     clause = "IF NOT EXISTS " if if_not_exists else ""
     comment_sql = f" COMMENT '{comment}'" if comment else ""
-    spark.sql(f"CREATE TABLE {clause}{table} ({OBSERVATION_DDL}) USING {using}{comment_sql}")
+    location = table_location(spark, table)
+    spark.sql(
+        f"CREATE TABLE {clause}{table} ({OBSERVATION_DDL}) USING {using}"
+        f"{comment_sql} LOCATION '{location}'"
+    )
 
 
 def load_overwrite(df: DataFrame, table: str = OBSERVATION_TABLE) -> None:
@@ -136,23 +140,32 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables: the session's checkpoint directory.
+    """The shared folder for tables and intermediate results.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared file system folder.
-    Where it is unset, a folder under the SQL warehouse is used and set as
-    the checkpoint directory, so ``checkpoint()`` works as well.
+    On a cluster ``spark.checkpoint.dir`` names a shared file system folder;
+    it is read from the session.  Where it is unset, a folder under the SQL
+    warehouse is used and also set as the checkpoint directory, so that
+    ``checkpoint()`` works.
     """
-    jsc_dir = spark.sparkContext.getCheckpointDir()
-    if jsc_dir:
-        return jsc_dir
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_epitrends_work"
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+        configured = warehouse.rstrip("/") + "/_epitrends"
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured + "/checkpoints")
+    return configured.rstrip("/")
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage folder of a catalog table declared by this library.
+
+    Tables are declared with an explicit location in the shared folder, so a
+    new session (whose catalog may not remember the table) can declare it
+    again over the same files instead of failing on a leftover folder.
+    """
+    return f"{work_dir(spark)}/tables/{table.replace('.', '/')}"
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared work directory for one run."""
-    return f"{work_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{work_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
