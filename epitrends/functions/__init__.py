@@ -1,6 +1,8 @@
 """Scalar column expressions: period labels, ratios and lenient casts."""
 
 from epitrends.functions.expressions import (
+    DECIMAL_PATTERN,
+    DECIMAL_PATTERN_SQL,
     blank_to_null,
     day_label,
     delivery_date,
@@ -20,6 +22,8 @@ from epitrends.functions.expressions import (
 )
 
 __all__ = [
+    "DECIMAL_PATTERN",
+    "DECIMAL_PATTERN_SQL",
     "blank_to_null",
     "day_label",
     "delivery_date",

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # A decimal number with optional sign, fraction and exponent, or NaN.
 # Thousands separators, infinities and surrounding blanks are not numbers.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same pattern written as a Spark SQL string literal body.
+DECIMAL_PATTERN_SQL = DECIMAL_PATTERN.replace("\\", "\\\\")
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
 NAN_TEXT = "NaN"
 

@@ -15,9 +15,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from epitrends.plans import analyses as A
+from epitrends.plans import dashboard as D
 from epitrends.plans import quality as Q
 from epitrends.plans import trends as T
-from epitrends.sources.tables import OBSERVATION_TABLE, declare_and_load, read_observations
+from epitrends.sources import lines as L
+from epitrends.sources.reports import read_report
+from epitrends.sources.tables import (
+    OBSERVATION_TABLE,
+    declare_and_load,
+    read_observations,
+    read_table,
+    run_folder,
+    write_table,
+)
 
 Analysis = Callable[[DataFrame], DataFrame]
 
@@ -316,3 +326,114 @@ def duplicate_series_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality counts per delivered file."""
     return Q.observation_quality_report(_obs(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Delivered lines
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "observation_lines")
+
+
+def scan_observation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed positional read of the delivered comma-separated files."""
+    return L.scan_observation_lines(_lines(spark, data_dir))
+
+
+def scan_string_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positional read of the comma-separated files, date kept as text."""
+    return L.scan_string_dates(_lines(spark, data_dir))
+
+
+def scan_tab_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positional read of the tab-separated files, date kept as text."""
+    return L.scan_tab_delimited(_lines(spark, data_dir))
+
+
+def reject_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the quarantine table of malformed delivered lines and return it."""
+    path = run_folder(spark, "rejected_lines")
+    return write_table(L.reject_malformed_lines(_lines(spark, data_dir)), path)
+
+
+def clean_observations(spark: SparkSession, data_dir: str, trim: bool = False) -> DataFrame:
+    """Write the cleaned observation table (and the quarantine of bad lines); return the clean table."""
+    lines = _lines(spark, data_dir)
+    write_table(L.reject_malformed_lines(lines), run_folder(spark, "rejected_lines"))
+    return write_table(L.clean_observations(lines, trim=trim), run_folder(spark, "clean_observations"))
+
+
+# --------------------------------------------------------------------------
+# Dashboard
+
+
+def dash_country_cfr_trend(spark: SparkSession, data_dir: str, country: str = "Varnholm") -> DataFrame:
+    """One country's CFR by month from the monthly CFR report."""
+    return D.dash_country_cfr_trend(read_report(spark, data_dir, "cfr_month_report"), country)
+
+
+def dash_month_cfr_ranking(
+    spark: SparkSession, data_dir: str, month: str = "5-2021", min_cfr: float = 0.01
+) -> DataFrame:
+    """Countries above a CFR threshold in one month."""
+    return D.dash_month_cfr_ranking(read_report(spark, data_dir, "cfr_month_report"), month, min_cfr)
+
+
+def dash_country_cfr_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    country: str = "Varnholm",
+    month: str = "5-2021",
+    min_cfr: float = 0.01,
+) -> DataFrame:
+    """One country's row of the month ranking."""
+    return D.dash_country_cfr_lookup(
+        read_report(spark, data_dir, "cfr_month_report"), country, month, min_cfr
+    )
+
+
+def dash_top_deaths(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Ten countries with most deaths from the deaths report."""
+    return D.dash_top_deaths(read_report(spark, data_dir, "death_total_report"), k)
+
+
+def dash_top_cases(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Ten countries with most cases from the cases report."""
+    return D.dash_top_cases(read_report(spark, data_dir, "case_total_report"), k)
+
+
+def dash_daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's new cases from the daily report."""
+    return D.dash_daily_new_cases(read_report(spark, data_dir, "daily_new_report"))
+
+
+def dash_positive_cfr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries with a CFR above zero."""
+    return D.dash_positive_cfr(read_report(spark, data_dir, "cfr_country_report"))
+
+
+def dash_world_cfr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World CFR per month from the world report."""
+    return D.dash_world_cfr(read_report(spark, data_dir, "world_cfr_report"))
+
+
+def dash_monthly_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World new cases per month from the monthly report."""
+    return D.dash_monthly_new_cases(read_report(spark, data_dir, "monthly_new_report"))
+
+
+def dash_monthly_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World cumulative cases per month from the monthly report."""
+    return D.dash_monthly_cumulative(read_report(spark, data_dir, "monthly_cum_report"))
+
+
+def dash_chart_series(
+    spark: SparkSession,
+    data_dir: str,
+    report: str = "cfr_month_report",
+    key: str = "_c1",
+    value: str = "_c2",
+) -> DataFrame:
+    """Bar-chart data: the sum of one report column per key."""
+    return D.dash_chart_series(read_report(spark, data_dir, report), key, value)
