@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitrends.plans import analyses as A
 from epitrends.plans import dashboard as D
+from epitrends.plans import exports as E
+from epitrends.plans import storage as S
 from epitrends.plans import quality as Q
 from epitrends.plans import trends as T
 from epitrends.sources import lines as L
@@ -28,6 +30,7 @@ from epitrends.sources.tables import (
     run_folder,
     write_table,
 )
+from epitrends.sources.tables import write_observations_by_month as write_observations_by_month_to
 
 Analysis = Callable[[DataFrame], DataFrame]
 
@@ -437,3 +440,39 @@ def dash_chart_series(
 ) -> DataFrame:
     """Bar-chart data: the sum of one report column per key."""
     return D.dash_chart_series(read_report(spark, data_dir, report), key, value)
+
+
+# --------------------------------------------------------------------------
+# Storage
+
+
+def load_overwrite(spark: SparkSession, data_dir: str, drop: bool = True, table: str = OBSERVATION_TABLE) -> DataFrame:
+    """Drop (if asked) and declare the observation table, replace its contents, return its rows."""
+    return declare_and_load(spark, read_observations(spark, data_dir), table, drop_first=drop)
+
+
+def write_observations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the observations partitioned by yyyy-MM month and return the stored table."""
+    return write_observations_by_month_to(read_observations(spark, data_dir), run_folder(spark, "observations_by_month"))
+
+
+def dedupe_series_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the de-duplicated series-day table and return it."""
+    return write_table(S.dedupe_series_days(_obs(spark, data_dir)), run_folder(spark, "series_days"))
+
+
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the eight dashboard report files and return their row counts."""
+    return E.export_reports(_obs(spark, data_dir), run_folder(spark, "reports"))
+
+
+def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the deliveries into a keyed table (latest load wins) and return the table."""
+    return S.merge_corrections(_obs(spark, data_dir), run_folder(spark, "merged_observations"))
+
+
+def incremental_load_restart(spark: SparkSession, data_dir: str, batches_per_commit: int = 31) -> DataFrame:
+    """Maintain world daily totals from ingest-day batches with saved progress; return the totals."""
+    return S.incremental_world_daily_totals(
+        _obs(spark, data_dir), run_folder(spark, "incremental_world_daily"), batches_per_commit
+    )

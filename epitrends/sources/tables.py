@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epitrends.functions import iso_month
 from epitrends.schema import DELIVERY_SCHEMA, OBSERVATION_DDL, OBSERVATION_SCHEMA
@@ -129,7 +130,8 @@ def write_observations_by_month(
         .partitionBy("month")
         .parquet(path)
     )
-    stored = df.sparkSession.read.parquet(path)
+    schema = T.StructType(df.schema.fields + [T.StructField("month", T.StringType())])
+    stored = df.sparkSession.read.schema(schema).parquet(path)
     return stored.select(*df.columns, "month")
 
 
