@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epitrends.plans import analyses as A
 from epitrends.plans import dashboard as D
 from epitrends.plans import exports as E
+from epitrends.plans import models as M
 from epitrends.plans import storage as S
 from epitrends.plans import quality as Q
 from epitrends.plans import trends as T
@@ -476,3 +477,22 @@ def incremental_load_restart(spark: SparkSession, data_dir: str, batches_per_com
     return S.incremental_world_daily_totals(
         _obs(spark, data_dir), run_folder(spark, "incremental_world_daily"), batches_per_commit
     )
+
+
+# --------------------------------------------------------------------------
+# Models
+
+
+def country_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic growth curve per country (final size, rate, midpoint)."""
+    return M.country_logistic_fit(_obs(spark, data_dir))
+
+
+def trajectory_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Clusters of countries with similar epidemic curve shapes."""
+    return M.trajectory_clusters(_obs(spark, data_dir), k=k)
+
+
+def forecast_country_new_cases(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """Fourteen-day forecast of each country's daily new cases."""
+    return M.forecast_country_new_cases(_obs(spark, data_dir), horizon=horizon)
