@@ -42,15 +42,24 @@ def raw_fields(lines: DataFrame) -> DataFrame:
     .csv lines split at commas outside double quotes and lose the enclosing
     quotes; .tsv lines split at tabs with quotes kept.  Missing fields are
     NULL, extra fields are dropped, empty fields and ``\\N`` are NULL.
+
+    The line is parsed once into a struct (or an array for tabs) in its own
+    projection; the fields then only read that value, so the parser does not
+    run again for every field and every later reference to it.
     """
     line = F.col("line")
-    csv = F.from_csv(line, _FIELD_SCHEMA, _CSV_OPTIONS)
-    tabs = F.split(line, "\t", -1)
-    fields = {}
-    for i in range(FIELD_COUNT):
-        value = F.when(_is_tsv(F.col("file_name")), F.get(tabs, i)).otherwise(csv[f"f{i}"])
-        fields[f"f{i}"] = blank_to_null(value)
-    return lines.withColumns(fields)
+    tsv = _is_tsv(F.col("file_name"))
+    parsed = lines.withColumns(
+        {
+            "_csv": F.when(~tsv, F.from_csv(line, _FIELD_SCHEMA, _CSV_OPTIONS)),
+            "_tabs": F.when(tsv, F.split(line, "\t", -1)),
+        }
+    )
+    raw = parsed.withColumns(
+        {f"_r{i}": F.coalesce(F.get(F.col("_tabs"), i), F.col(f"_csv.f{i}")) for i in range(FIELD_COUNT)}
+    ).drop("_csv", "_tabs")
+    fields = raw.withColumns({f"f{i}": blank_to_null(F.col(f"_r{i}")) for i in range(FIELD_COUNT)})
+    return fields.drop(*[f"_r{i}" for i in range(FIELD_COUNT)])
 
 
 def field_count(line: Column, file_name: Column) -> Column:
@@ -119,13 +128,23 @@ def clean_observations(lines: DataFrame, trim: bool = False) -> DataFrame:
     text = ["province", "country", "last_update"]
     if trim:
         raw = raw.withColumns({c: F.trim(F.col(c)) for c in text})
-    return raw.withColumns(
-        {
-            "observation_date": delivery_date("observation_date"),
-            "province": F.translate("province", ",", "-"),
-            "country": F.translate("country", ",", "-"),
-        }
-    ).where(F.col("observation_date").isNotNull())
+    names = raw.withColumns(
+        {"province": F.translate("province", ",", "-"), "country": F.translate("country", ",", "-")}
+    )
+    dated = _rows_where_present(names, "observation_date", delivery_date("observation_date"))
+    return dated.select(*raw.columns)
+
+
+def _rows_where_present(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` = ``value`` and keep only rows where it is not NULL.
+
+    Written as the explode of a zero-or-one element array rather than a
+    filter: a filter on a computed column would be pushed below the
+    projections with the line parser inlined into every branch of the
+    condition, parsing each line many times over.
+    """
+    others = [c for c in df.columns if c != name]
+    return df.select(*others, F.explode(F.array_compact(F.array(value))).alias(name))
 
 
 def _finite_number(c: Column) -> Column:
@@ -155,5 +174,5 @@ def reject_malformed_lines(lines: DataFrame) -> DataFrame:
         .when(delivery_date("f1").isNull(), F.lit("bad_date"))
         .when(whole_number("f0").isNull() | measure_bad, F.lit("bad_number"))
     )
-    out = fields.select("line_id", "file_name", "line_no", reason.alias("reason"))
-    return out.where(F.col("reason").isNotNull())
+    flagged = _rows_where_present(fields, "reason", reason)
+    return flagged.select("line_id", "file_name", "line_no", "reason")
