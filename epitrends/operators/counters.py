@@ -1,14 +1,16 @@
 """General operators over cumulative counters.
 
 A cumulative counter is a measure that only grows within a series unless the
-feed revises it.  Four operators cover almost every analysis:
+feed revises it.  A few operators cover almost every analysis:
 
 * ``series_peaks``  -- the largest value of each measure per series and period
   (MAX absorbs repeated and corrected rows of the same day);
 * ``rollup_sum``    -- the sum of those peaks over the series of a coarser key;
 * ``increments``    -- a running total turned into per-period increments, with
   the previous total taken in calendar order or in value order;
-* ``latest_rows``   -- the rows on each group's own latest date.
+* ``ratio_of_peaks`` -- MAX of one measure over MAX of another per group;
+* ``rows_on_latest_date`` / ``latest_value_per_group`` -- the rows, or the
+  value, on each group's own latest date.
 
 They are plain DataFrame compositions: aggregations get Spark's partial
 (map-side) aggregation, so a hot country or series is reduced inside each task
@@ -18,7 +20,7 @@ one row per period of a series, country or the world.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,10 +34,6 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _names(cols: Iterable[str]) -> list[str]:
-    return list(cols)
-
-
 def series_peaks(
     df: DataFrame,
     by: Sequence[ColumnLike] = (),
@@ -250,3 +248,20 @@ def trailing_sum_by_days(
         .rangeBetween(-(days - 1), 0)
     )
     return F.sum(value).over(w)
+
+
+def ratio_of_peaks(
+    df: DataFrame,
+    keys: Sequence[ColumnLike],
+    numerator: str = "deaths",
+    denominator: str = "confirmed",
+    out: str = "cfr",
+) -> DataFrame:
+    """MAX(numerator) / MAX(denominator) per group; NULL for a zero or NULL peak.
+
+    The two peaks may come from different rows; this is the case-fatality
+    ratio as the original reports define it, not a ratio of summed series.
+    """
+    return df.groupBy(*[_col(k) for k in keys]).agg(
+        F.try_divide(F.max(numerator), F.max(denominator)).alias(out)
+    )

@@ -39,6 +39,7 @@ from epitrends.operators.counters import (
     floor_measures,
     increments,
     previous_in_value_order,
+    ratio_of_peaks,
     rollup_sum,
     rows_on_latest_date,
     series_peaks,
@@ -73,9 +74,7 @@ def cfr_by_country(obs: DataFrame) -> DataFrame:
     provinces and days.  NULL when either maximum is NULL or the cases peak
     is 0.  Highest ratio first, NULLs last, ties by country.
     """
-    per_country = obs.groupBy("country").agg(
-        safe_divide(F.max("deaths"), F.max("confirmed")).alias("cfr")
-    )
+    per_country = ratio_of_peaks(obs, ["country"])
     return per_country.orderBy(F.col("cfr").desc_nulls_last(), F.col("country").asc_nulls_first())
 
 
@@ -165,9 +164,7 @@ def cfr_by_country_month(obs: DataFrame) -> DataFrame:
     Sorted by country, then by the label as text (10-2020 before 2-2020), the
     order the dashboard report has always had.
     """
-    per = obs.groupBy("country", month_start(DATE).alias("m")).agg(
-        safe_divide(F.max("deaths"), F.max("confirmed")).alias("cfr")
-    )
+    per = ratio_of_peaks(obs, ["country", month_start(DATE).alias("m")])
     out = per.select("country", month_label("m").alias("month"), "cfr")
     return out.orderBy(F.col("country").asc_nulls_first(), F.col("month").asc_nulls_first())
 
