@@ -92,7 +92,7 @@ def previous_in_value_order(
 
     Rows are ordered by value ascending (NULL first) and then by period
     ascending (NULL first); the result is 0 when there is no preceding row or
-    its value is NULL.  This is the legacy definition of "previous total":
+    its value is NULL.  This is the reports' definition of "previous total":
     it equals the calendar previous total only while totals never fall, and it
     can never produce a negative increment.
     """
@@ -260,7 +260,7 @@ def ratio_of_peaks(
     """MAX(numerator) / MAX(denominator) per group; NULL for a zero or NULL peak.
 
     The two peaks may come from different rows; this is the case-fatality
-    ratio as the original reports define it, not a ratio of summed series.
+    ratio as the published reports define it, not a ratio of summed series.
     """
     return df.groupBy(*[_col(k) for k in keys]).agg(
         F.try_divide(F.max(numerator), F.max(denominator)).alias(out)

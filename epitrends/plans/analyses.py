@@ -5,8 +5,8 @@ Each function takes the observation DataFrame (columns of
 columns) and returns a DataFrame.  A series is (country, province) compared
 exactly as stored, NULL being a key value of its own, distinct from ''.
 
-Several statistics are kept exactly as the original jobs defined them even
-where the definition is questionable; the docstrings say so.  "Total" has five
+Several statistics keep the definitions the published reports have always
+used, even where the definition is questionable; the docstrings say so.  "Total" has five
 meanings here and they are deliberately not merged:
 
 * sum over all rows (``confirmed_row_sum``): counts a case again every day;
@@ -16,7 +16,7 @@ meanings here and they are deliberately not merged:
 * latest snapshot (``world_latest_cases``, ``country_latest_cases``).
 
 Increments come in two orders.  ``order="value"`` takes as previous total the
-next-lower total (rows sorted by the total, then by period), the legacy
+next-lower total (rows sorted by the total, then by period), the reports'
 definition that never yields a negative increment.  ``order="time"`` takes
 the latest earlier period present.
 """
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from epitrends.functions import (
     day_label,
-    floor_count,
     format_ratio,
     iso_month,
     month_label,
@@ -62,7 +61,7 @@ def confirmed_row_sum(obs: DataFrame) -> DataFrame:
     """Floor of the sum of ``confirmed`` over every row: case-days, not cases.
 
     Repeated rows, second rows for a day, header rows and undated rows all
-    count; nothing is de-duplicated.  Kept as the original job defined it.
+    count; nothing is de-duplicated.  Kept as the report has always defined it.
     """
     return obs.agg(F.floor(F.sum("confirmed")).alias("total_confirmed"))
 
@@ -137,7 +136,7 @@ def world_recovered(obs: DataFrame) -> DataFrame:
 def top_series_by_cases(obs: DataFrame, k: int | None = 1) -> DataFrame:
     """The series with the largest floor(MAX(confirmed)), reported by country only.
 
-    Labelled "top country" by the original job although provinces are not
+    Labelled "top country" in the reports although provinces are not
     summed.  NULL values rank last; ties by country, then province (NULL
     first).
     """
@@ -226,7 +225,7 @@ def world_monthly_previous(obs: DataFrame) -> DataFrame:
 def world_monthly_cfr(obs: DataFrame, order: str = "value") -> DataFrame:
     """World new cases, new deaths and CFR text per yyyy-MM month.
 
-    order="value" (the original definition, NULL month included): previous
+    order="value" (the reports' definition, NULL month included): previous
     totals in value order.  order="time": dated months only, increments
     against the latest earlier month, a NULL previous counting as 0.
     cfr = new_deaths / new_cases to two decimals with thousands separators,
@@ -264,7 +263,7 @@ def monthly_cumulative_cases(obs: DataFrame) -> DataFrame:
 def monthly_new_cases(obs: DataFrame, order: str = "value") -> DataFrame:
     """World new cases per month label (M-yyyy).
 
-    order="value": the original job's increments, previous total in value
+    order="value": the reports' increments, previous total in value
     order, NULL month included, rows in that order.  order="time": dated
     months only, against the latest earlier month; the first month keeps its
     whole total and a NULL on either side gives NULL, so the running sum of
@@ -331,7 +330,7 @@ def world_daily_totals(obs: DataFrame) -> DataFrame:
 def top_days(obs: DataFrame, k: int | None = 10, order: str = "value") -> DataFrame:
     """The k days with the largest increases in world cumulative cases.
 
-    order="value": the original definition (previous total in value order,
+    order="value": the reports' definition (previous total in value order,
     NULL date included).  order="time": dated days only, against the latest
     earlier day present; the first keeps its total; NULL on either side gives
     NULL.  Largest first, NULLs last, ties to the earlier date.  ``day`` is
