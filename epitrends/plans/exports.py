@@ -16,8 +16,12 @@ MNC    monthly_new_cases                            month, new_cases
 MCC    monthly_cumulative_cases                     month, cum_cases
 =====  ===========================================  ==========================
 
-The eight producers share one scan's worth of inputs only through Spark's own
-planning; a caller exporting often can persist the observations first.
+Every producer depends on the observations only through the daily peak of
+each series (MAX per series and day absorbs repeated and corrected rows, and
+MAX of daily peaks is the peak over any longer period).  So the observations
+are reduced once to series-day peaks -- the only wide shuffle of the raw
+rows -- checkpointed to the shared checkpoint folder, and all eight reports
+are computed from that much smaller table.
 """
 
 from __future__ import annotations
@@ -27,8 +31,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitrends.operators.counters import series_peaks
 from epitrends.plans import analyses as A
 from epitrends.sources.reports import read_report_csv, write_report_csv
+from epitrends.sources.tables import work_dir
 
 REPORT_PRODUCERS = {
     "CFOT": A.cfr_by_country_month,
@@ -49,9 +55,11 @@ def export_reports(obs: DataFrame, folder: str) -> DataFrame:
     checks that the exports are readable by the dashboard queries.
     """
     spark = obs.sparkSession
+    work_dir(spark)
+    peaks = series_peaks(obs, by=["observation_date"], measures=["confirmed", "deaths"]).checkpoint()
     counts = []
     for name, producer in REPORT_PRODUCERS.items():
-        result = producer(obs)
+        result = producer(peaks)
         path = f"{folder}/{name}"
         write_report_csv(result, path)
         back = read_report_csv(spark, path, len(result.columns))

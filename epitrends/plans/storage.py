@@ -13,6 +13,7 @@ replaced.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -93,17 +94,12 @@ def upsert_partitions(
     schema = updates.schema
     current = read_if_exists(spark, path, schema)
     if current is not None:
-        known = [m for m in months if m is not None]
-        cond = F.col(PARTITION).isin(known) if known else F.lit(False)
-        if None in months:
-            cond = cond | F.col(PARTITION).isNull()
-        combined = current.where(cond).unionByName(updates)
+        combined = current.where(_months_filter(months)).unionByName(updates)
     else:
         combined = updates
     merged = _with_partition(merge(combined.drop(PARTITION))).checkpoint(eager=True)
     (
-        merged.repartition(PARTITION)
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
@@ -111,12 +107,27 @@ def upsert_partitions(
     return months
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a month-partitioned table written by ``upsert_partitions`` (without the partition column)."""
+def _months_filter(months: list) -> F.Column:
+    known = [m for m in months if m is not None]
+    cond = F.col(PARTITION).isin(known) if known else F.lit(False)
+    if None in months:
+        cond = cond | F.col(PARTITION).isNull()
+    return cond
+
+
+def read_partitioned(
+    spark: SparkSession, path: str, schema: T.StructType, months: list | None = None
+) -> DataFrame:
+    """Read a month-partitioned table written by ``upsert_partitions`` (without the partition column).
+
+    With ``months``, only those partitions are listed and read.
+    """
     full = T.StructType(schema.fields + [T.StructField(PARTITION, T.StringType())])
     df = read_if_exists(spark, path, full)
     if df is None:
         return spark.createDataFrame([], schema)
+    if months is not None:
+        df = df.where(_months_filter(months))
     return df.drop(PARTITION)
 
 
@@ -175,21 +186,23 @@ def world_daily_from_peaks(peaks: DataFrame) -> DataFrame:
 
 def refresh_world_daily(spark: SparkSession, state: str, output: str, months: list) -> None:
     """Recompute the world daily totals of ``months`` from the peak table and replace them in ``output``."""
-    peaks = read_partitioned(spark, state, PEAK_SCHEMA)
-    known = [m for m in months if m is not None]
-    cond = iso_month(DATE).isin(known) if known else F.lit(False)
-    if None in months:
-        cond = cond | F.col(DATE).isNull()
-    totals = _with_partition(world_daily_from_peaks(peaks.where(cond)))
+    peaks = read_partitioned(spark, state, PEAK_SCHEMA, months)
+    totals = _with_partition(world_daily_from_peaks(peaks))
     (
-        totals.repartition(PARTITION)
-        .write.mode("overwrite")
+        totals.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(output)
     )
 
 
+def _loaded_between(first: date, last: date) -> F.Column:
+    """ingested_at within the UTC days first..last, as a range the Parquet reader can use."""
+    lo = datetime.combine(first, time.min, tzinfo=timezone.utc)
+    hi = datetime.combine(last + timedelta(days=1), time.min, tzinfo=timezone.utc)
+    return (F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") < F.lit(hi))
+
+
 TOTALS_SCHEMA = T.StructType([T.StructField(DATE, T.DateType()), T.StructField("cum_cases", T.LongType())])
 PROGRESS_SCHEMA = T.StructType([T.StructField("batch", T.DateType())])
 
@@ -224,7 +237,7 @@ def incremental_world_daily_totals(
         if stop_after_commits is not None and commits >= stop_after_commits:
             break
         chunk = batches[start : start + max(1, batches_per_commit)]
-        rows = observations.where(batch.isin(chunk))
+        rows = observations.where(_loaded_between(chunk[0], chunk[-1]) & batch.isin(chunk))
         months = merge_series_day_peaks(rows, state)
         refresh_world_daily(spark, state, output, months)
         spark.createDataFrame([(d,) for d in chunk], PROGRESS_SCHEMA).write.mode("append").parquet(progress)

@@ -120,13 +120,13 @@ def write_observations_by_month(
 
     Rows with a NULL date go to the NULL-month partition.  Rewriting replaces
     the earlier contents.  Month filters on the result are answered by
-    partition pruning: only the matching folders are listed and read.  Rows
-    are clustered by month before the write so each task writes few files.
+    partition pruning: only the matching folders are listed and read.  Each
+    task writes its own rows' months (rows are not gathered per month, which
+    would put a whole month into one task).
     """
     with_month = df.withColumn("month", iso_month(date_col))
     (
-        with_month.repartition("month")
-        .write.mode("overwrite")
+        with_month.write.mode("overwrite")
         .partitionBy("month")
         .parquet(path)
     )
