@@ -459,7 +459,7 @@ def write_observations_by_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dedupe_series_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the de-duplicated series-day table and return it."""
-    return write_table(S.dedupe_series_days(_obs(spark, data_dir)), run_folder(spark, "series_days"))
+    return S.write_series_days(_obs(spark, data_dir), run_folder(spark, "series_days"))
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,13 +33,41 @@ PARTITION = "month"
 def dedupe_series_days(obs: DataFrame) -> DataFrame:
     """One row per (country, province, date), NULL date included: each measure's MAX and the row count.
 
-    Header rows form the group with NULL country, province and date.
+    Header rows form the group with NULL country, province and date.  This
+    is the table the peak-based analyses share: MAX over a day's rows and then
+    over longer periods equals MAX over the rows themselves, so every
+    analysis built on series peaks gives the same result on this table as on
+    the raw deliveries, after a single shuffle of the raw rows (map-side
+    combined, so many copies of one key are reduced before they move).
+    Only the all-row sums and the data-quality reports need the raw rows.
     """
     return obs.groupBy(*SERIES_DAY).agg(
         *[F.max(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("rows")
     )
 
 
+SERIES_DAY_SCHEMA = T.StructType(
+    [
+        T.StructField("country", T.StringType()),
+        T.StructField("province", T.StringType()),
+        T.StructField(DATE, T.DateType()),
+        T.StructField("confirmed", T.DoubleType()),
+        T.StructField("deaths", T.DoubleType()),
+        T.StructField("recovered", T.DoubleType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+
+
+def write_series_days(obs: DataFrame, path: str) -> DataFrame:
+    """Store the de-duplicated series-day table partitioned by yyyy-MM month and return it.
+
+    Month filters on the stored table read only their partitions.
+    """
+    _with_partition(dedupe_series_days(obs)).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    return read_partitioned(obs.sparkSession, path, SERIES_DAY_SCHEMA)
+
+
 def latest_row_wins(rows: DataFrame, keys: Sequence[str] = SERIES_DAY) -> DataFrame:
     """Per key, the row with the latest ingested_at; ties to the larger sno, NULL sno losing.
 

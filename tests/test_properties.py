@@ -71,3 +71,29 @@ def test_orders_agree_when_totals_never_fall(spark, steps):
     by_value = sorted(A.top_days(obs, k=None, order="value").collect())
     by_time = sorted(A.top_days(obs, k=None, order="time").collect())
     assert by_value == by_time
+
+
+SHARED = [
+    A.cfr_by_country,
+    A.deaths_by_country,
+    A.world_recovered,
+    A.top_series_by_cases,
+    A.cfr_by_country_month,
+    A.world_monthly_cfr,
+    A.monthly_new_cases,
+    A.world_latest_cases,
+    A.country_latest_cases,
+    A.top_days,
+    T.series_daily_increments,
+    T.world_daily_carry_forward_totals,
+    T.active_cases_by_country,
+    T.latest_totals_rollup,
+    T.country_weekly_growth,
+]
+
+
+@pytest.mark.parametrize("analysis", SHARED, ids=lambda f: f.__name__)
+def test_peak_analyses_run_unchanged_on_the_series_day_table(odd, analysis):
+    from epitrends.plans.storage import dedupe_series_days
+
+    assert as_rows(analysis(dedupe_series_days(odd)).collect()) == as_rows(analysis(odd).collect())
