@@ -6,7 +6,6 @@ import os
 import tempfile
 from datetime import date, datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from epitrends.plans import analyses as A
