@@ -109,40 +109,61 @@ LATEST_SCHEMA = T.StructType(
 )
 
 
-def _replace_keys(spark: SparkSession, updates: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` in the small table at ``path``."""
-    current = read_if_exists(spark, path, updates.schema)
-    if current is not None:
-        cond = None
-        for k in keys:
-            c = current[k].eqNullSafe(updates[k])
-            cond = c if cond is None else cond & c
-        kept = current.join(updates.select(*keys), cond, "left_anti")
-        updates = kept.unionByName(updates)
-    updates.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+LATEST_ROWS_SCHEMA = T.StructType(
+    [
+        T.StructField("country", T.StringType()),
+        T.StructField("province", T.StringType()),
+        T.StructField(DATE, T.DateType()),
+        T.StructField("confirmed", T.DoubleType()),
+    ]
+)
+
+
+def _latest_version(spark: SparkSession, path: str, schema: T.StructType, before: int) -> DataFrame | None:
+    """Rows of the newest complete version folder ``v=N`` (N < ``before``) under ``path``."""
+    versioned = read_if_exists(spark, path, T.StructType(schema.fields + [T.StructField("v", T.LongType())]))
+    if versioned is None:
+        return None
+    newest = versioned.where(F.col("v") < before).agg(F.max("v")).first()[0]
+    if newest is None:
+        return None
+    return versioned.where(F.col("v") == newest).drop("v")
 
 
 def country_latest_cases_stream(stream: DataFrame, out_dir: str) -> StreamingQuery:
     """Each country's cases on its newest reported day, updated as rows arrive.
 
-    A late row for an older date cannot move the latest date back; a second
-    row for the latest date counts through the series MAX.
+    The state is only each country's series peaks on that country's latest
+    date (at most one row per series), not the history: a micro-batch is
+    folded into it by MAX, rows older than the newest date are dropped, and
+    the per-country table is rewritten from it.  A late row for an older
+    date therefore cannot move the latest date back, and a second row for
+    the latest date counts through the series MAX.  Each micro-batch writes
+    a new state version folder, so a failure mid-write leaves the previous
+    version intact.
     """
-    state, output = f"{out_dir}/series_days", f"{out_dir}/country_latest"
+    state, output = f"{out_dir}/latest_rows", f"{out_dir}/country_latest"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col(DATE).isNotNull() & F.col("country").isNotNull())
-        if not merge_series_day_peaks(rows, state):
-            return
-        affected = rows.select("country").distinct()
-        peaks = read_partitioned(spark, state, PEAK_SCHEMA).join(affected, "country", "left_semi")
-        latest = peaks.groupBy("country").agg(F.max(DATE).alias("latest_date"))
-        on_latest = peaks.join(latest, "country").where(F.col(DATE) == F.col("latest_date"))
-        per_country = on_latest.groupBy("country", "latest_date").agg(
+        rows = batch.where(F.col(DATE).isNotNull() & F.col("country").isNotNull()).select(
+            *[f.name for f in LATEST_ROWS_SCHEMA.fields]
+        )
+        current = _latest_version(spark, state, LATEST_ROWS_SCHEMA, before=batch_id)
+        combined = rows if current is None else current.unionByName(rows)
+        peaks = combined.groupBy(*SERIES, DATE).agg(F.max("confirmed").alias("confirmed"))
+        newest = peaks.groupBy("country").agg(F.max(DATE).alias("_newest"))
+        kept = (
+            peaks.join(newest, "country")
+            .where(F.col(DATE) == F.col("_newest"))
+            .select(*[f.name for f in LATEST_ROWS_SCHEMA.fields])
+            .checkpoint(eager=True)
+        )
+        kept.write.mode("overwrite").parquet(f"{state}/v={batch_id}")
+        per_country = kept.groupBy("country", F.col(DATE).alias("latest_date")).agg(
             F.sum(F.floor("confirmed")).alias("cases")
         )
-        _replace_keys(spark, per_country, output, ["country"])
+        per_country.write.mode("overwrite").parquet(output)
 
     return _start(stream, apply, f"{out_dir}/_checkpoint", "country_latest_cases")
 
