@@ -106,17 +106,20 @@ def upsert_partitions(
     updates: DataFrame,
     path: str,
     merge: Callable[[DataFrame], DataFrame],
+    months: list | None = None,
 ) -> list:
     """Merge ``updates`` into the month-partitioned table at ``path``.
 
-    Only the months present in ``updates`` are read and rewritten.  ``merge``
-    turns the union of current and new rows into one row per key and must
-    be idempotent.  Returns the affected month labels.
+    Only the months present in ``updates`` are read and rewritten (pass
+    ``months`` when the caller already knows them).  ``merge`` turns the
+    union of current and new rows into one row per key and must be
+    idempotent.  Returns the affected month labels.
     """
     spark = updates.sparkSession
     work_dir(spark)
     updates = _with_partition(updates)
-    months = [r[0] for r in updates.select(PARTITION).distinct().collect()]
+    if months is None:
+        months = [r[0] for r in updates.select(PARTITION).distinct().collect()]
     if not months:
         return []
     schema = updates.schema
@@ -202,9 +205,10 @@ PEAK_SCHEMA = T.StructType(
 )
 
 
-def merge_series_day_peaks(rows: DataFrame, state: str) -> list:
+def merge_series_day_peaks(rows: DataFrame, state: str, months: list | None = None) -> list:
     """Fold rows into the series-day peak table at ``state`` (idempotent MAX merge)."""
-    return upsert_partitions(max_merge(rows.select(*[f.name for f in PEAK_SCHEMA.fields])), state, max_merge)
+    peaks = max_merge(rows.select(*[f.name for f in PEAK_SCHEMA.fields]))
+    return upsert_partitions(peaks, state, max_merge, months)
 
 
 def world_daily_from_peaks(peaks: DataFrame) -> DataFrame:
@@ -256,17 +260,23 @@ def incremental_world_daily_totals(
     state, output, progress = (f"{state_dir}/{n}" for n in ("series_days", "world_daily", "progress"))
     batch = utc_date("ingested_at")
     done = read_if_exists(spark, progress, PROGRESS_SCHEMA)
-    pending = observations.select(batch.alias("batch")).distinct()
+    # Which observation months each pending batch touches: one small
+    # aggregate (at most batches x months rows), so commits need no extra pass.
+    plan = observations.select(batch.alias("batch"), iso_month(DATE).alias(PARTITION)).distinct()
     if done is not None:
-        pending = pending.join(done, "batch", "left_anti")
-    batches = sorted(r[0] for r in pending.collect())
+        plan = plan.join(done, "batch", "left_anti")
+    touched: dict = {}
+    for row in plan.collect():
+        touched.setdefault(row["batch"], set()).add(row[PARTITION])
+    batches = sorted(touched)
     commits = 0
     for start in range(0, len(batches), max(1, batches_per_commit)):
         if stop_after_commits is not None and commits >= stop_after_commits:
             break
         chunk = batches[start : start + max(1, batches_per_commit)]
+        months = sorted(set().union(*(touched[d] for d in chunk)), key=lambda m: (m is None, m or ""))
         rows = observations.where(_loaded_between(chunk[0], chunk[-1]) & batch.isin(chunk))
-        months = merge_series_day_peaks(rows, state)
+        merge_series_day_peaks(rows, state, months)
         refresh_world_daily(spark, state, output, months)
         spark.createDataFrame([(d,) for d in chunk], PROGRESS_SCHEMA).write.mode("append").parquet(progress)
         commits += 1

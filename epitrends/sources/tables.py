@@ -150,11 +150,12 @@ def work_dir(spark: SparkSession) -> str:
     ``checkpoint()`` works.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    checkpoints = configured
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_epitrends"
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured + "/checkpoints")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_epitrends"
+        checkpoints = configured + "/checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoints)
     return configured.rstrip("/")
 
 
