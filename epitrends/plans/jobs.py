@@ -248,6 +248,21 @@ def world_daily_carry_forward_totals(spark: SparkSession, data_dir: str) -> Data
     return T.world_daily_carry_forward_totals(_obs(spark, data_dir))
 
 
+def world_daily_active_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World active cases per calendar day with silent series carried forward."""
+    return T.world_daily_active_cases(_obs(spark, data_dir))
+
+
+def series_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting span, missing days and longest gap per series."""
+    return T.series_reporting_gaps(_obs(spark, data_dir))
+
+
+def country_weekly_cfr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly new cases, new deaths and their ratio per country."""
+    return T.country_weekly_cfr(_obs(spark, data_dir))
+
+
 def country_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's day of largest daily new cases."""
     return T.country_peak_day(_obs(spark, data_dir))

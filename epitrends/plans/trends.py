@@ -104,38 +104,102 @@ def country_monthly_new_cfr(obs: DataFrame) -> DataFrame:
     )
 
 
-def world_daily_carry_forward_totals(obs: DataFrame) -> DataFrame:
-    """World confirmed and deaths per calendar day, each series at its last known value.
+def world_daily_carry_forward(obs: DataFrame, measures=("confirmed", "deaths")) -> DataFrame:
+    """Per calendar day, the floored sum over series of each series' last known value of each measure.
 
     Rather than materialise every (series, day) pair, each series contributes
     its changes: the difference between a value and the series' previous
     non-NULL value of that measure.  Summing changes per day and taking the
     running sum over the calendar gives, on each day, the sum over series of
     their latest values.  The calendar and the daily changes both have one
-    row per day, so the final window is small whatever the data size.
+    row per day, so the final window is small whatever the data size.  A
+    measure is NULL on days before any series has reported it.
     """
-    daily = series_peaks(dated(obs), by=[DATE], measures=["confirmed", "deaths"])
-    for m in ("confirmed", "deaths"):
+    measures = list(measures)
+    daily = series_peaks(dated(obs), by=[DATE], measures=measures)
+    for m in measures:
         daily = previous_nonnull(daily, m, DATE, SERIES, f"_prev_{m}")
     changes = daily.groupBy(DATE).agg(
-        *[
-            F.sum(F.col(m) - F.coalesce(F.col(f"_prev_{m}"), F.lit(0))).alias(f"_chg_{m}")
-            for m in ("confirmed", "deaths")
-        ],
+        *[F.sum(F.col(m) - F.coalesce(F.col(f"_prev_{m}"), F.lit(0))).alias(f"_chg_{m}") for m in measures],
         *[
             F.count(F.when(F.col(m).isNotNull() & F.col(f"_prev_{m}").isNull(), 1)).alias(f"_new_{m}")
-            for m in ("confirmed", "deaths")
+            for m in measures
         ],
     )
     days = calendar_days(dated(obs))
     joined = days.join(changes, DATE, "left")
     w = Window.orderBy(DATE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = {}
-    for m in ("confirmed", "deaths"):
+    out = []
+    for m in measures:
         running = F.sum(F.coalesce(F.col(f"_chg_{m}"), F.lit(0.0))).over(w)
         started = F.sum(F.coalesce(F.col(f"_new_{m}"), F.lit(0))).over(w) > 0
-        out[m] = F.when(started, F.floor(running))
-    return joined.select(DATE, out["confirmed"].alias("confirmed"), out["deaths"].alias("deaths")).orderBy(DATE)
+        out.append(F.when(started, F.floor(running)).alias(m))
+    return joined.select(DATE, *out).orderBy(DATE)
+
+
+def world_daily_carry_forward_totals(obs: DataFrame) -> DataFrame:
+    """World confirmed and deaths per calendar day, each series at its last known value.
+
+    Removes the drop that silent series cause in same-day totals.
+    """
+    return world_daily_carry_forward(obs, ("confirmed", "deaths"))
+
+
+def world_daily_active_cases(obs: DataFrame) -> DataFrame:
+    """World active cases per calendar day with every series at its last known values.
+
+    active = confirmed - deaths - recovered over the carried-forward world
+    totals; deaths or recoveries not yet reported count as 0, and the day
+    is NULL until some series has reported confirmed cases.
+    """
+    w = world_daily_carry_forward(obs, MEASURES)
+    active = F.col("confirmed") - F.coalesce(F.col("deaths"), F.lit(0)) - F.coalesce(F.col("recovered"), F.lit(0))
+    return w.select(DATE, *MEASURES, active.alias("active"))
+
+
+def series_reporting_gaps(obs: DataFrame) -> DataFrame:
+    """Per series: first and last report day, days reported, days missing in between, longest gap.
+
+    Silent days inside a series' span lower same-day sums; this measures how
+    much each series is affected.  One window over at most one row per day
+    of each series.
+    """
+    days = dated(obs).select(*SERIES, DATE).distinct()
+    w = Window.partitionBy(*SERIES).orderBy(DATE)
+    gaps = days.withColumn("_gap", F.datediff(F.col(DATE), F.lag(DATE).over(w)) - 1)
+    per = gaps.groupBy(*SERIES).agg(
+        F.min(DATE).alias("first_date"),
+        F.max(DATE).alias("last_date"),
+        F.count(F.lit(1)).alias("days_reported"),
+        F.coalesce(F.max("_gap"), F.lit(0)).alias("longest_gap_days"),
+    )
+    missing = F.datediff("last_date", "first_date") + 1 - F.col("days_reported")
+    return per.select(
+        *SERIES,
+        "first_date",
+        "last_date",
+        "days_reported",
+        missing.cast("bigint").alias("days_missing"),
+        F.col("longest_gap_days").cast("int").alias("longest_gap_days"),
+    )
+
+
+def country_weekly_cfr(obs: DataFrame) -> DataFrame:
+    """Per country and Monday-start week: new cases, new deaths and new deaths / new cases.
+
+    Daily country values are sums of floored series peaks; daily increments
+    are against the country's previous dated day (first day whole, NULL on
+    either side NULL); weekly sums skip NULLs (0 if none).  A steadier ratio
+    than the monthly one for small countries; NULL when new cases are 0.
+    """
+    daily = country_daily(obs, ("confirmed", "deaths"))
+    daily = increments(daily, "confirmed", DATE, "new_cases", partition_by=["country"], order="time")
+    daily = increments(daily, "deaths", DATE, "new_deaths", partition_by=["country"], order="time")
+    weekly = daily.groupBy("country", week_start(DATE).alias("week_start")).agg(
+        F.coalesce(F.sum("new_cases"), F.lit(0)).cast("bigint").alias("new_cases"),
+        F.coalesce(F.sum("new_deaths"), F.lit(0)).cast("bigint").alias("new_deaths"),
+    )
+    return weekly.withColumn("cfr", safe_divide("new_deaths", "new_cases"))
 
 
 def country_peak_day(obs: DataFrame) -> DataFrame:
