@@ -162,11 +162,13 @@ def work_dir(spark: SparkSession) -> str:
 def table_location(spark: SparkSession, table: str) -> str:
     """Storage folder of a catalog table declared by this library.
 
-    Tables are declared with an explicit location in the shared folder, so a
-    new session (whose catalog may not remember the table) can declare it
-    again over the same files instead of failing on a leftover folder.
+    Tables are declared with an explicit location in the shared folder,
+    scoped by the Spark application, so two applications sharing the folder
+    (a report run and a benchmark, say) never overwrite each other's table,
+    and a new application never trips over a leftover folder.
     """
-    return f"{work_dir(spark)}/tables/{table.replace('.', '/')}"
+    app = spark.sparkContext.applicationId
+    return f"{work_dir(spark)}/tables/{app}/{table.replace('.', '/')}"
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
