@@ -175,13 +175,21 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     return out if k is None else out.limit(k)
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Equality on keys where NULL matches NULL (NULL keys are real groups here)."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL (NULL keys are real groups here).
+
+    The right side's keys are renamed first, so the condition is explicit even
+    when both sides derive from the same table.  Only the left side's key
+    columns are kept.
+    """
+    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    return cond
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def rows_on_latest_date(
@@ -199,8 +207,8 @@ def rows_on_latest_date(
     """
     dated = df.where(F.col(date).isNotNull())
     latest = dated.groupBy(*group).agg(F.max(date).alias("_latest"))
-    cond = null_safe_join_condition(dated, latest, group) & (dated[date] == latest["_latest"])
-    return dated.join(latest, cond, "inner").select(dated["*"])
+    joined = join_null_safe(dated, latest, group)
+    return joined.where(F.col(date) == F.col("_latest")).drop("_latest")
 
 
 def latest_value_per_group(

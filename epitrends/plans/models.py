@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epitrends.functions import week_start
+from epitrends.operators.counters import join_null_safe
 from epitrends.plans.analyses import DATE
 from epitrends.plans.trends import (
     country_daily,
@@ -175,8 +176,8 @@ def forecast_country_new_cases(obs: DataFrame, horizon: int = 14, span_days: int
         "country", F.col(f"_l.{DATE}").alias("last_date"), F.col("_l.avg_7d").alias("level")
     )
     rate = country_growth_rate(obs, span_days).select("country", "growth_rate")
-    base = last.join(rate, last["country"].eqNullSafe(rate["country"]), "left").select(
-        last["country"], "last_date", "level", F.coalesce("growth_rate", F.lit(0.0)).alias("growth_rate")
+    base = join_null_safe(last, rate, ["country"], "left").select(
+        "country", "last_date", "level", F.coalesce("growth_rate", F.lit(0.0)).alias("growth_rate")
     )
     steps = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     value = F.greatest(F.col("level"), F.lit(0.0)) * F.exp(F.col("growth_rate") * F.col("horizon"))

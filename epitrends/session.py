@@ -2,8 +2,9 @@
 
 On a cluster the caller usually owns the session; these settings are the
 ones the jobs rely on: UTC session time (dates of timestamps are UTC dates),
-adaptive execution (runtime broadcast of small join sides, partition
-coalescing and skew splitting) and ANSI mode, which Spark enables by default.
+adaptive execution (partition coalescing, skew splitting, and broadcast of a
+join side only once its size has been measured at run time) and ANSI mode,
+which Spark enables by default.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Broadcast only what adaptive execution has measured at run time.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from epitrends.operators.counters import nonnull_increments
+from epitrends.operators.counters import join_null_safe, nonnull_increments
 from epitrends.plans.quality import utc_date
 from epitrends.plans.storage import (
     MERGED_SCHEMA,
@@ -259,8 +259,7 @@ def series_increments_stream(stream: DataFrame, out_dir: str) -> StreamingQuery:
             return
         touched = rows.groupBy(*SERIES).agg(F.min(DATE).alias("_from"))
         peaks = read_partitioned(spark, state, PEAK_SCHEMA)
-        cond = peaks["country"].eqNullSafe(touched["country"]) & peaks["province"].eqNullSafe(touched["province"])
-        series_rows = peaks.join(touched, cond, "inner").select(peaks["*"], touched["_from"])
+        series_rows = join_null_safe(peaks, touched, SERIES)
         inc = nonnull_increments(series_rows, MEASURES, DATE, SERIES)
         changed = inc.where(F.col(DATE) >= F.col("_from")).select(
             *SERIES, DATE, *_INC_VALUES, F.lit(batch_id).cast("long").alias("_version")
