@@ -15,6 +15,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     parser.add_argument("--show", action="store_true", help="let whole jobs print their steps")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of rows")
     args = parser.parse_args(argv)
     if not args.name:
         print("\n".join(sorted(all_jobs())))
@@ -22,7 +23,11 @@ def main(argv: list[str] | None = None) -> None:
     if not args.data:
         parser.error("--data is required to run a job")
     spark = get_session(args.master)
-    run(spark, args.name, args.data, show=args.show).show(args.rows, truncate=False)
+    result = run(spark, args.name, args.data, show=args.show)
+    if args.explain:
+        result.explain("formatted")
+    else:
+        result.show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":
