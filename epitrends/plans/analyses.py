@@ -96,6 +96,21 @@ def deaths_recoveries_totals(obs: DataFrame) -> DataFrame:
     )
 
 
+def deaths_country_peak_sum(obs: DataFrame) -> DataFrame:
+    """One row: the sum over countries of each country's single largest deaths value (not floored).
+
+    Only a country's largest row counts, so its provinces are not added up.
+    """
+    peaks = obs.groupBy("country").agg(F.max("deaths").alias("d"))
+    return peaks.agg(F.sum("d").alias("total_deaths"))
+
+
+def recovered_country_peak_sum(obs: DataFrame) -> DataFrame:
+    """One row: floor of the sum over countries of each country's largest recovered value."""
+    peaks = obs.groupBy("country").agg(F.max("recovered").alias("r"))
+    return peaks.agg(F.floor(F.sum("r")).alias("total_recovered"))
+
+
 def deaths_by_country(obs: DataFrame) -> DataFrame:
     """Deaths per country: sum over its series of floor(MAX(deaths)).
 

@@ -154,6 +154,16 @@ def monthly_new_cases(spark: SparkSession, data_dir: str, show: bool = True) ->
 # Analyses over the delivered observations
 
 
+def deaths_country_peak_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of each country's largest deaths value."""
+    return A.deaths_country_peak_sum(_obs(spark, data_dir))
+
+
+def recovered_country_peak_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Floored sum of each country's largest recovered value."""
+    return A.recovered_country_peak_sum(_obs(spark, data_dir))
+
+
 def deaths_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per country from floored series peaks."""
     return A.deaths_by_country(_obs(spark, data_dir))

@@ -28,6 +28,8 @@ def as_dict(df):
 def test_whole_table_totals(obs):
     assert rows(A.confirmed_row_sum(obs)) == [(498,)]
     assert rows(A.deaths_recoveries_totals(obs)) == [(498, 18.0, 80)]
+    assert rows(A.deaths_country_peak_sum(obs)) == [(18.0,)]
+    assert rows(A.recovered_country_peak_sum(obs)) == [(80,)]
     assert rows(A.world_deaths(obs)) == [(27,)]
     assert rows(A.world_recovered(obs)) == [(97,)]
 
