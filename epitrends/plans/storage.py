@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from epitrends.functions import iso_month
 from epitrends.plans.quality import utc_date
-from epitrends.sources.tables import work_dir
+from epitrends.sources.tables import ensure_database, table_location, work_dir
 
 DATE = "observation_date"
 SERIES_DAY = ["country", "province", DATE]
@@ -162,6 +162,29 @@ def read_partitioned(
     return df.drop(PARTITION)
 
 
+def save_series_days_bucketed(obs: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
+    """Store the series-day table as a catalog table bucketed and sorted by series.
+
+    Scans of a bucketed table are already hash-partitioned by (country,
+    province), so series windows (increments, revisions, reporting gaps,
+    carry-forward changes) and per-series-day aggregates over it run without
+    any shuffle.  ``buckets`` defaults to the session's shuffle partitions.
+    """
+    spark = obs.sparkSession
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_database(spark, table)
+    (
+        dedupe_series_days(obs)
+        .write.mode("overwrite")
+        .bucketBy(buckets, "country", "province")
+        .sortBy("country", "province", DATE)
+        .option("path", table_location(spark, table))
+        .saveAsTable(table)
+    )
+    return spark.table(table)
+
+
 MERGED_SCHEMA = T.StructType(
     [
         T.StructField("country", T.StringType()),

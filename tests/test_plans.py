@@ -53,3 +53,13 @@ def test_line_scan_is_one_narrow_stage(spark):
     lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "observation_lines.parquet"))
     text = plan(L.scan_observation_lines(lines))
     assert "Exchange" not in text and "Python" not in text
+
+
+def test_bucketed_series_days_need_no_shuffle(spark, obs):
+    from epitrends.plans.storage import save_series_days_bucketed
+
+    table = save_series_days_bucketed(obs, "epitrends_test.series_days_bucketed", buckets=4)
+    df = T.series_daily_increments(table)
+    text = plan(df)
+    assert "Exchange" not in text
+    assert sorted(df.collect(), key=repr) == sorted(T.series_daily_increments(obs).collect(), key=repr)
