@@ -16,6 +16,8 @@ from epitrends.schema import DELIVERY_SCHEMA
 from epitrends.sources.reports import read_report_csv
 from epitrends.sources.tables import declare_and_load, write_observations_by_month
 
+import pytest
+
 from conftest import as_rows, data_dir
 from golden import golden
 
@@ -124,3 +126,31 @@ def test_incremental_load_replayed_batch_does_not_double_count(spark):
     S.refresh_world_daily(spark, f"{state}/series_days", f"{state}/world_daily", ["2020-09"])
     again = as_rows(S.read_partitioned(spark, f"{state}/world_daily", S.TOTALS_SCHEMA).collect())
     assert again == first == as_rows(A.world_daily_totals(obs).collect())
+
+
+def test_dashboard_reads_exported_reports(spark):
+    from epitrends.plans import dashboard as D
+    from epitrends.sources.reports import read_report
+
+    obs = golden(spark, with_header=True)
+    folder = fresh("reports-dashboard")
+    export_reports(obs, folder).collect()
+    names = {
+        "cfr_month_report": "CFOT", "death_total_report": "CTD", "case_total_report": "CTCC",
+        "daily_new_report": "TDoCC", "cfr_country_report": "CFbC", "world_cfr_report": "CFRW",
+        "monthly_new_report": "MNC", "monthly_cum_report": "MCC",
+    }
+    for report, file in names.items():
+        os.symlink(os.path.join(folder, file), os.path.join(folder, report))
+    def read(name):
+        return read_report(spark, folder, name, fmt="csv")
+
+    trend = [tuple(r) for r in D.dash_country_cfr_trend(read("cfr_month_report"), "Arland").collect()]
+    assert trend == [("1-2021", 0.125), ("10-2020", 0.1), ("9-2020", pytest.approx(4 / 30))]
+    assert [r.country for r in D.dash_top_deaths(read("death_total_report"), 2).collect()] == ["Arland", "Borea"]
+    assert [tuple(r) for r in D.dash_top_cases(read("case_total_report"), 1).collect()] == [("Arland", 105)]
+    world = {r.month: r.cfr for r in D.dash_world_cfr(read("world_cfr_report")).collect()}
+    assert world == {"2020-09": 0.12, "2020-10": 1.8, "2021-01": 0.04}
+    monthly = [tuple(r) for r in D.dash_monthly_new_cases(read("monthly_new_report")).collect()]
+    assert sorted(monthly) == [("1-2021", 94.0), ("10-2020", 5.0), ("9-2020", 81.0)]
+    assert D.dash_daily_new_cases(read("daily_new_report")).count() == 5
