@@ -6,6 +6,7 @@ import os
 import tempfile
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from epitrends.plans import analyses as A
@@ -16,8 +17,6 @@ from epitrends.schema import DELIVERY_SCHEMA
 from epitrends.sources.reports import read_report_csv
 from epitrends.sources.tables import declare_and_load, write_observations_by_month
 
-import pytest
-
 from conftest import as_rows, data_dir
 from golden import golden
 
