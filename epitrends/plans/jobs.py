@@ -497,7 +497,7 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.merge_corrections(_obs(spark, data_dir), run_folder(spark, "merged_observations"))
 
 
-def incremental_load_restart(spark: SparkSession, data_dir: str, batches_per_commit: int = 31) -> DataFrame:
+def incremental_load_restart(spark: SparkSession, data_dir: str, batches_per_commit: int = 62) -> DataFrame:
     """Maintain world daily totals from ingest-day batches with saved progress; return the totals."""
     return S.incremental_world_daily_totals(
         _obs(spark, data_dir), run_folder(spark, "incremental_world_daily"), batches_per_commit
