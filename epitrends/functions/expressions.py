@@ -76,10 +76,14 @@ def iso_date(c: Column | str) -> Column:
     return F.try_to_date(_col(c), ISO_DATE)
 
 
-def delivery_date(c: Column | str) -> Column:
-    """Text parsed as yyyy-MM-dd, else as month/day/year; NULL when neither fits."""
+DELIVERY_DATE_FORMATS = (ISO_DATE, US_DATE)
+
+
+def delivery_date(c: Column | str, formats: tuple[str, ...] = DELIVERY_DATE_FORMATS) -> Column:
+    """Text parsed with the first of ``formats`` that fits (by default yyyy-MM-dd, then
+    month/day/year); NULL when none does."""
     c = _col(c)
-    return F.coalesce(F.try_to_date(c, ISO_DATE), F.try_to_date(c, US_DATE))
+    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
 
 
 def month_start(c: Column | str) -> Column:

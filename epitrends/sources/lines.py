@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitrends.functions import blank_to_null, delivery_date, iso_date, lenient_number, whole_number
+from epitrends.functions.expressions import DELIVERY_DATE_FORMATS
 from epitrends.schema import OBSERVATION_COLUMNS
 
 FIELD_COUNT = len(OBSERVATION_COLUMNS)
@@ -114,25 +115,37 @@ def scan_tab_delimited(lines: DataFrame) -> DataFrame:
     return scan_string_dates(lines, suffix=".tsv")
 
 
-def clean_observations(lines: DataFrame, trim: bool = False) -> DataFrame:
+def clean_observations(
+    lines: DataFrame, trim: bool = False, date_formats: tuple[str, ...] = DELIVERY_DATE_FORMATS
+) -> DataFrame:
     """Clean typed observations from the delivered lines of both formats.
 
     The date parses as yyyy-MM-dd, else as month/day/year with one- or
-    two-digit month and day; a line whose date parses in neither is dropped
-    (headers, junk and impossible dates).  Commas in province and country
-    become hyphens so the values survive a comma-separated export.  With
-    ``trim=True`` blanks around text fields are removed.  Short rows and bad
-    numbers are kept (NULL), lines delivered twice stay twice.
+    two-digit month and day (or with ``date_formats`` in order); a line whose
+    date parses in none is dropped (headers, junk and impossible dates).
+    Commas in province and country become hyphens so the values survive a
+    comma-separated export.  With ``trim=True`` blanks around text fields are
+    removed.  Short rows and bad numbers are kept (NULL), lines delivered
+    twice stay twice.
+    """
+    return clean_scanned(scan_string_dates(lines, suffix=None), trim, date_formats)
+
+
+def clean_scanned(
+    scanned: DataFrame, trim: bool = False, date_formats: tuple[str, ...] = DELIVERY_DATE_FORMATS
+) -> DataFrame:
+    """The cleaning step on any scan with a text ``observation_date``.
+
+    Works on ``scan_string_dates`` / ``scan_tab_delimited`` output and on the
+    delimited-file readers' ``read_observation_text_dates`` alike.
     """
-    raw = scan_string_dates(lines, suffix=None)
     text = ["province", "country", "last_update"]
-    if trim:
-        raw = raw.withColumns({c: F.trim(F.col(c)) for c in text})
+    raw = scanned.withColumns({c: F.trim(F.col(c)) for c in text}) if trim else scanned
     names = raw.withColumns(
         {"province": F.translate("province", ",", "-"), "country": F.translate("country", ",", "-")}
     )
-    dated = _rows_where_present(names, "observation_date", delivery_date("observation_date"))
-    return dated.select(*raw.columns)
+    dated = _rows_where_present(names, "observation_date", delivery_date("observation_date", date_formats))
+    return dated.select(*scanned.columns)
 
 
 def _rows_where_present(df: DataFrame, name: str, value: Column) -> DataFrame:

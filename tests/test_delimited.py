@@ -60,3 +60,15 @@ def test_file_lines_clean_like_stored_lines(spark):
     clean = {r.sno: r for r in clean_observations(lines).collect()}
     assert set(clean) == {1, 2, 3, 4, 5, 6}
     assert clean[1].observation_date == date(2020, 1, 22) and clean[2].province == "Isle- West"
+
+
+def test_cleaning_delimited_files_and_custom_layouts(spark):
+    from epitrends.sources.lines import clean_scanned
+
+    rows = {r.sno: r for r in clean_scanned(read_observation_text_dates(spark, write(CSV, "d.csv"))).collect()}
+    assert set(rows) == {1, 2, 3, 4, 5, 6}
+    assert rows[1].observation_date == date(2020, 1, 22) and rows[2].province == "Isle- West"
+    # Made-up file whose dates use day.month.year, a layout outside the defaults.
+    dotted = write("7,22.01.2020,,Dorn,u,1,0,0\n8,2020-01-23,,Dorn,u,2,0,0\n", "e.csv")
+    only_dots = clean_scanned(read_observation_text_dates(spark, dotted), date_formats=("d.M.yyyy",)).collect()
+    assert [(r.sno, r.observation_date) for r in only_dots] == [(7, date(2020, 1, 22))]
