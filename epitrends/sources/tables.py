@@ -57,28 +57,48 @@ def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def create_observation_table(
+def create_table(
     spark: SparkSession,
-    table: str = OBSERVATION_TABLE,
+    table: str,
+    schema: T.StructType | str,
     if_not_exists: bool = True,
     using: str = "parquet",
     comment: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> None:
-    """Declare the fixed eight-column observation table.
+    """Declare a table with a fixed schema at a location in the shared folder.
 
-    The strict form (``if_not_exists=False``) fails when the table exists;
-    the lenient form keeps an existing table and its schema.
+    ``schema`` is a StructType or a DDL column list.  The strict form
+    (``if_not_exists=False``) fails when the table exists; the lenient form
+    keeps an existing table.  ``using="csv"`` with ``options`` such as
+    ``{"sep": "\\t"}`` declares a delimited text table.
     """
     ensure_database(spark, table)
+    columns = schema if isinstance(schema, str) else ", ".join(
+        f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields
+    )
     clause = "IF NOT EXISTS " if if_not_exists else ""
+    opts = ""
+    if options:
+        opts = " OPTIONS (" + ", ".join(f"'{k}' = '{v}'" for k, v in options.items()) + ")"
     comment_sql = f" COMMENT '{comment}'" if comment else ""
     location = table_location(spark, table)
     spark.sql(
-        f"CREATE TABLE {clause}{table} ({OBSERVATION_DDL}) USING {using}"
-        f"{comment_sql} LOCATION '{location}'"
+        f"CREATE TABLE {clause}{table} ({columns}) USING {using}{opts}{comment_sql} LOCATION '{location}'"
     )
 
 
+def create_observation_table(
+    spark: SparkSession,
+    table: str = OBSERVATION_TABLE,
+    if_not_exists: bool = True,
+    using: str = "parquet",
+    comment: str | None = None,
+) -> None:
+    """Declare the fixed eight-column observation table (strict or IF NOT EXISTS)."""
+    create_table(spark, table, OBSERVATION_DDL, if_not_exists, using, comment)
+
+
 def load_overwrite(df: DataFrame, table: str = OBSERVATION_TABLE) -> None:
     """Replace the table's contents with ``df`` (bound by position); never appends.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -39,3 +41,23 @@ def test_whole_job_shows_its_steps(spark, capsys):
     assert printed.count("+---") >= 4  # the cumulative totals, then the result
     assert "new_cases" in printed and "cum_cases" in printed
     assert result.columns == ["month", "new_cases"]
+
+
+def test_tab_delimited_text_table(spark):
+    from epitrends.sources.tables import create_table, table_location
+
+    # A made-up staff table declared as tab-separated text, written and read back.
+    table = "epitrends_test.staff"
+    drop_table(spark, table)
+    create_table(
+        spark, table, "eid INT, name STRING, salary STRING, destination STRING",
+        using="csv", options={"sep": "\t"}, comment="staff list",
+    )
+    rows = [(1, "Ana", "100", "North"), (2, "Bo", None, "South, East")]
+    spark.createDataFrame(rows, spark.table(table).schema).write.insertInto(table, overwrite=True)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == sorted(rows)
+    folder = table_location(spark, table).removeprefix("file:")
+    text = "".join(
+        open(os.path.join(folder, f), encoding="utf-8").read() for f in os.listdir(folder) if f.startswith("part-")
+    )
+    assert "1\tAna\t100\tNorth" in text
