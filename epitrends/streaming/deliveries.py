@@ -10,8 +10,10 @@ tables using idempotent merges (MAX of measures, or latest load wins), so:
   after a failure changes nothing a second time;
 * only the months a micro-batch touches are rewritten.
 
-Every job returns the running ``StreamingQuery``; ``run_until_caught_up``
-drives it to the end of the available files (trigger ``availableNow``).
+Every job returns the running ``StreamingQuery``.  By default it processes
+the files available now and stops (``run_until_caught_up`` waits for that);
+with ``every="10 minutes"`` it keeps running and picks up new files at that
+interval.
 """
 
 from __future__ import annotations
@@ -56,14 +58,11 @@ def read_delivery_stream(
     )
 
 
-def _start(stream: DataFrame, apply, checkpoint: str, name: str) -> StreamingQuery:
-    return (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _start(stream: DataFrame, apply, checkpoint: str, name: str, every: str | None = None) -> StreamingQuery:
+    """Start ``apply`` per micro-batch: until caught up, or every ``every`` (e.g. "10 minutes")."""
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).queryName(name)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -75,7 +74,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 # World daily totals
 
 
-def world_daily_totals_stream(stream: DataFrame, out_dir: str) -> StreamingQuery:
+def world_daily_totals_stream(stream: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep world cumulative cases per dated day current as deliveries arrive.
 
     Tables under ``out_dir``: ``series_days`` (series-day peaks),
@@ -89,7 +88,7 @@ def world_daily_totals_stream(stream: DataFrame, out_dir: str) -> StreamingQuery
         if months:
             refresh_world_daily(batch.sparkSession, state, output, months)
 
-    return _start(stream, apply, f"{out_dir}/_checkpoint", "world_daily_totals")
+    return _start(stream, apply, f"{out_dir}/_checkpoint", "world_daily_totals", every)
 
 
 def read_world_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -130,7 +129,7 @@ def _latest_version(spark: SparkSession, path: str, schema: T.StructType, before
     return versioned.where(F.col("v") == newest).drop("v")
 
 
-def country_latest_cases_stream(stream: DataFrame, out_dir: str) -> StreamingQuery:
+def country_latest_cases_stream(stream: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Each country's cases on its newest reported day, updated as rows arrive.
 
     The state is only each country's series peaks on that country's latest
@@ -165,7 +164,7 @@ def country_latest_cases_stream(stream: DataFrame, out_dir: str) -> StreamingQue
         )
         per_country.write.mode("overwrite").parquet(output)
 
-    return _start(stream, apply, f"{out_dir}/_checkpoint", "country_latest_cases")
+    return _start(stream, apply, f"{out_dir}/_checkpoint", "country_latest_cases", every)
 
 
 def read_country_latest_cases(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -189,7 +188,9 @@ LATE_SCHEMA = T.StructType(
 )
 
 
-def late_rows_stream(stream: DataFrame, out_dir: str, max_lateness_days: int = 7) -> StreamingQuery:
+def late_rows_stream(
+    stream: DataFrame, out_dir: str, max_lateness_days: int = 7, every: str | None = None
+) -> StreamingQuery:
     """Set aside rows arriving more than ``max_lateness_days`` after their date.
 
     Late rows go to ``late_rows`` (one folder per micro-batch, rewritten on
@@ -210,7 +211,7 @@ def late_rows_stream(stream: DataFrame, out_dir: str, max_lateness_days: int = 7
         if months:
             refresh_world_daily(spark, f"{on_time}/series_days", f"{on_time}/world_daily", months)
 
-    return _start(stream, apply, f"{out_dir}/_checkpoint", "late_rows")
+    return _start(stream, apply, f"{out_dir}/_checkpoint", "late_rows", every)
 
 
 def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -242,7 +243,7 @@ def _newest_wins(rows: DataFrame) -> DataFrame:
     return best.select(*keys, *[F.col(f"_w.{v}").alias(v) for v in _INC_VALUES], F.col("_w._version").alias("_version"))
 
 
-def series_increments_stream(stream: DataFrame, out_dir: str) -> StreamingQuery:
+def series_increments_stream(stream: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Per-series daily increments kept correct when late or corrected rows arrive.
 
     A micro-batch folds its rows into the series-day peaks, recomputes the
@@ -266,7 +267,7 @@ def series_increments_stream(stream: DataFrame, out_dir: str) -> StreamingQuery:
         )
         upsert_partitions(changed, output, _newest_wins)
 
-    return _start(stream, apply, f"{out_dir}/_checkpoint", "series_increments")
+    return _start(stream, apply, f"{out_dir}/_checkpoint", "series_increments", every)
 
 
 def read_series_increments(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -279,7 +280,7 @@ def read_series_increments(spark: SparkSession, out_dir: str) -> DataFrame:
 # Upsert of corrections
 
 
-def merge_corrections_stream(stream: DataFrame, out_dir: str) -> StreamingQuery:
+def merge_corrections_stream(stream: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Streaming upsert keyed by series and day where the most recently loaded row wins."""
     target = f"{out_dir}/merged"
 
@@ -289,7 +290,7 @@ def merge_corrections_stream(stream: DataFrame, out_dir: str) -> StreamingQuery:
         )
         upsert_partitions(latest_row_wins(rows), target, latest_row_wins)
 
-    return _start(stream, apply, f"{out_dir}/_checkpoint", "merge_corrections")
+    return _start(stream, apply, f"{out_dir}/_checkpoint", "merge_corrections", every)
 
 
 def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
