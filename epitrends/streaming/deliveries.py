@@ -18,6 +18,8 @@ interval.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,7 +61,12 @@ def read_delivery_stream(
 
 
 def _start(stream: DataFrame, apply, checkpoint: str, name: str, every: str | None = None) -> StreamingQuery:
-    """Start ``apply`` per micro-batch: until caught up, or every ``every`` (e.g. "10 minutes")."""
+    """Start ``apply`` per micro-batch: until caught up, or every ``every`` (e.g. "10 minutes").
+
+    The query name carries a digest of the checkpoint folder, so the same job
+    can run for several output folders in one session.
+    """
+    name = f"{name}_{zlib.crc32(checkpoint.encode()):08x}"
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
