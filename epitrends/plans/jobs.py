@@ -268,6 +268,11 @@ def series_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.series_reporting_gaps(_obs(spark, data_dir))
 
 
+def series_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World monthly totals as reported and with downward revisions undone."""
+    return T.series_revision_impact(_obs(spark, data_dir))
+
+
 def country_weekly_cfr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly new cases, new deaths and their ratio per country."""
     return T.country_weekly_cfr(_obs(spark, data_dir))

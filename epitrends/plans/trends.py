@@ -184,6 +184,32 @@ def series_reporting_gaps(obs: DataFrame) -> DataFrame:
     )
 
 
+def series_revision_impact(obs: DataFrame) -> DataFrame:
+    """Per month: the world monthly total as reported and with downward revisions undone.
+
+    For every series reporting in a month its monthly peak is compared with
+    its running peak (the largest monthly peak so far); ``revised_total``
+    floors the sum of running peaks and ``impact`` is how much the reported
+    total (``monthly_total``) falls short of it because of revisions.  The
+    window runs over one row per series and month.
+    """
+    peaks = series_peaks(dated(obs), by=[month_start(DATE).alias("m")], measures=["confirmed"])
+    w = Window.partitionBy(*SERIES).orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = peaks.withColumn("_running", F.max("confirmed").over(w))
+    totals = running.groupBy("m").agg(
+        F.floor(F.sum("confirmed")).alias("monthly_total"),
+        F.floor(F.sum("_running")).alias("revised_total"),
+        F.count(F.when(F.col("_running") > F.col("confirmed"), 1)).alias("revised_series"),
+    )
+    return totals.select(
+        iso_month("m").alias("month"),
+        "monthly_total",
+        "revised_total",
+        (F.col("revised_total") - F.col("monthly_total")).alias("impact"),
+        "revised_series",
+    ).orderBy("month")
+
+
 def country_weekly_cfr(obs: DataFrame) -> DataFrame:
     """Per country and Monday-start week: new cases, new deaths and new deaths / new cases.
 

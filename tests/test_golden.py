@@ -137,3 +137,9 @@ def test_latest_totals_rollup_levels(obs):
     assert got[("series", "Dorn", None)] == 3
     assert got[("country", "Borea", None)] == 40 + 70
     assert got[("world", None, None)] == 80 + 25 + 40 + 70 + 3 + 0
+
+
+def test_revision_impact(obs):
+    assert rows(T.series_revision_impact(obs)) == [
+        ("2020-09", 81, 81, 0, 0), ("2020-10", 180, 180, 0, 0), ("2021-01", 175, 195, 20, 1)
+    ]
