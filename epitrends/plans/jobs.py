@@ -357,6 +357,11 @@ def duplicate_series_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.duplicate_series_days(_obs(spark, data_dir))
 
 
+def country_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of load delays per country."""
+    return Q.country_reporting_lag(_obs(spark, data_dir))
+
+
 def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality counts per delivered file."""
     return Q.observation_quality_report(_obs(spark, data_dir))

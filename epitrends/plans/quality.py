@@ -111,3 +111,31 @@ def observation_quality_report(obs: DataFrame) -> DataFrame:
         F.sum(n - 1).alias("repeated_rows"),
         F.sum(F.when(late, n).otherwise(zero)).alias("late_rows"),
     )
+
+
+def country_reporting_lag(obs: DataFrame, late_after_days: int = 7, accuracy: int = 10000) -> DataFrame:
+    """Per country: how many days after its observation date a row is loaded.
+
+    lag = UTC date of ingested_at minus observation_date, over dated rows.
+    Median and 90th percentile are approximate (mergeable sketches, so a
+    country holding a large share of the rows is summarised without
+    gathering its rows); the maximum and the share of rows later than
+    ``late_after_days`` are exact.  Useful to choose the lateness threshold of
+    the streaming late-row quarantine.
+    """
+    lag = F.datediff(utc_date("ingested_at"), F.col(DATE))
+    d = dated(obs).withColumn("_lag", lag)
+    q = d.groupBy("country").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("_lag", [0.5, 0.9], accuracy).alias("_q"),
+        F.max("_lag").alias("max_lag_days"),
+        F.avg(F.when(F.col("_lag") > late_after_days, 1.0).otherwise(0.0)).alias("late_share"),
+    )
+    return q.select(
+        "country",
+        "rows",
+        F.col("_q")[0].alias("p50_lag_days"),
+        F.col("_q")[1].alias("p90_lag_days"),
+        "max_lag_days",
+        "late_share",
+    )

@@ -89,3 +89,24 @@ def test_growth_rate_matches_least_squares(odd, con):
             assert got[country][1] == pytest.approx(math.log(2) / rate, rel=1e-6)
         else:
             assert got[country][1] is None
+
+
+def test_reporting_lag_against_exact(odd, con):
+    from epitrends.plans.quality import country_reporting_lag
+
+    lags = {}
+    sql = """SELECT country, date_diff('day', observation_date, CAST(timezone('UTC', ingested_at) AS DATE))
+             FROM observations WHERE observation_date IS NOT NULL"""
+    for country, lag in con.sql(sql).fetchall():
+        lags.setdefault(country, []).append(lag)
+    got = {r.country: r for r in country_reporting_lag(odd).collect()}
+    assert set(got) == set(lags)
+    for country, vs in lags.items():
+        vs.sort()
+        n = len(vs)
+        row = got[country]
+        assert row.rows == n and row.max_lag_days == vs[-1]
+        assert row.late_share == pytest.approx(sum(v > 7 for v in vs) / n)
+        for q, value in ((0.5, row.p50_lag_days), (0.9, row.p90_lag_days)):
+            ranks = [i + 1 for i, v in enumerate(vs) if v == value]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= max(1, 0.01 * n)
