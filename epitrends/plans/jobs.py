@@ -268,6 +268,11 @@ def series_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.series_reporting_gaps(_obs(spark, data_dir))
 
 
+def country_lagged_cfr(spark: SparkSession, data_dir: str, lag_days: int = 14) -> DataFrame:
+    """Deaths over the cases reported two weeks earlier, per country and day."""
+    return T.country_lagged_cfr(_obs(spark, data_dir), lag_days)
+
+
 def series_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """World monthly totals as reported and with downward revisions undone."""
     return T.series_revision_impact(_obs(spark, data_dir))

@@ -23,6 +23,7 @@ from epitrends.operators.counters import (
     calendar_days,
     floor_measures,
     increments,
+    join_null_safe,
     latest_value_per_group,
     nonnull_increments,
     previous_nonnull,
@@ -184,6 +185,26 @@ def series_reporting_gaps(obs: DataFrame) -> DataFrame:
     )
 
 
+def country_lagged_cfr(obs: DataFrame, lag_days: int = 14) -> DataFrame:
+    """Per country and dated day: cumulative deaths over the cumulative cases of ``lag_days`` earlier.
+
+    Deaths trail cases, so the same-day ratio understates fatality while
+    cases grow; dividing by the cases reported ``lag_days`` before is the
+    usual delay-adjusted ratio.  Daily values are sums of floored series
+    peaks; NULL when the country has no row on the earlier day or its cases
+    were 0.  The join pairs one row per country and day with one row per
+    country and day.
+    """
+    daily = country_daily(obs, ("confirmed", "deaths"))
+    earlier = daily.select(
+        "country", F.date_add(DATE, lag_days).alias(DATE), F.col("confirmed").alias("cases_lagged")
+    )
+    joined = join_null_safe(daily, earlier, ["country", DATE], "left")
+    return joined.select(
+        "country", DATE, "deaths", "cases_lagged", safe_divide("deaths", "cases_lagged").alias("lagged_cfr")
+    )
+
+
 def series_revision_impact(obs: DataFrame) -> DataFrame:
     """Per month: the world monthly total as reported and with downward revisions undone.
 
