@@ -362,6 +362,11 @@ def duplicate_series_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.duplicate_series_days(_obs(spark, data_dir))
 
 
+def world_daily_late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World daily totals from on-time rows beside the final totals."""
+    return Q.world_daily_late_revisions(_obs(spark, data_dir))
+
+
 def country_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of load delays per country."""
     return Q.country_reporting_lag(_obs(spark, data_dir))

@@ -139,3 +139,27 @@ def country_reporting_lag(obs: DataFrame, late_after_days: int = 7, accuracy: in
         "max_lag_days",
         "late_share",
     )
+
+
+def world_daily_late_revisions(obs: DataFrame, on_time_days: int = 1) -> DataFrame:
+    """Per dated day: the world total from rows loaded on time, the final total, and the revision.
+
+    ``first_total`` uses only rows whose UTC load date is at most
+    ``on_time_days`` after their observation date (what the daily report
+    showed); ``final_total`` uses every row; ``late_revision`` is the
+    difference, showing how much late deliveries change recent days.  Both
+    totals are floors of sums of series daily peaks; a day with no on-time
+    row has a NULL first total.
+    """
+    d = dated(obs)
+    on_time = d.where(F.datediff(utc_date("ingested_at"), F.col(DATE)) <= on_time_days)
+    final = series_peaks(d, by=[DATE], measures=["confirmed"]).groupBy(DATE).agg(
+        F.floor(F.sum("confirmed")).alias("final_total")
+    )
+    first = series_peaks(on_time, by=[DATE], measures=["confirmed"]).groupBy(DATE).agg(
+        F.floor(F.sum("confirmed")).alias("first_total")
+    )
+    joined = final.join(first, DATE, "left")
+    return joined.select(
+        DATE, "first_total", "final_total", (F.col("final_total") - F.col("first_total")).alias("late_revision")
+    ).orderBy(DATE)
