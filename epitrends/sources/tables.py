@@ -57,6 +57,11 @@ def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def _sql_string(value: str) -> str:
+    """A SQL string literal for ``value`` (backslashes and quotes escaped)."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def create_table(
     spark: SparkSession,
     table: str,
@@ -80,12 +85,10 @@ def create_table(
     clause = "IF NOT EXISTS " if if_not_exists else ""
     opts = ""
     if options:
-        opts = " OPTIONS (" + ", ".join(f"'{k}' = '{v}'" for k, v in options.items()) + ")"
-    comment_sql = f" COMMENT '{comment}'" if comment else ""
-    location = table_location(spark, table)
-    spark.sql(
-        f"CREATE TABLE {clause}{table} ({columns}) USING {using}{opts}{comment_sql} LOCATION '{location}'"
-    )
+        opts = " OPTIONS (" + ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in options.items()) + ")"
+    comment_sql = f" COMMENT {_sql_string(comment)}" if comment else ""
+    location = _sql_string(table_location(spark, table))
+    spark.sql(f"CREATE TABLE {clause}{table} ({columns}) USING {using}{opts}{comment_sql} LOCATION {location}")
 
 
 def create_observation_table(

@@ -51,7 +51,7 @@ def test_tab_delimited_text_table(spark):
     drop_table(spark, table)
     create_table(
         spark, table, "eid INT, name STRING, salary STRING, destination STRING",
-        using="csv", options={"sep": "\t"}, comment="staff list",
+        using="csv", options={"sep": "\t"}, comment="staff list, 'made up'",
     )
     rows = [(1, "Ana", "100", "North"), (2, "Bo", None, "South, East")]
     spark.createDataFrame(rows, spark.table(table).schema).write.insertInto(table, overwrite=True)
