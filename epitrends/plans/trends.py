@@ -325,20 +325,23 @@ def latest_totals_rollup(obs: DataFrame) -> DataFrame:
     """Latest cumulative cases at series, country and world level in one result.
 
     Each series' value is floor(MAX(confirmed)) on its own latest date (one
-    aggregate); a ROLLUP then adds the country subtotals and the world total,
-    told apart from NULL keys by grouping_id.
+    aggregate).  Country subtotals group those values; the world total is a
+    global aggregate, so it is present (NULL) even when no series has a date.
+    The three levels read the same per-series aggregate, whose shuffle Spark
+    reuses.
     """
-    latest = latest_value_per_group(obs, SERIES, "confirmed")
-    latest = latest.withColumn("confirmed", F.floor("confirmed"))
-    rolled = latest.rollup("country", "province").agg(
-        F.sum("confirmed").alias("confirmed"), F.grouping_id().alias("_g")
+    latest = latest_value_per_group(obs, SERIES, "confirmed").withColumn("confirmed", F.floor("confirmed"))
+    series = latest.select(F.lit("series").alias("level"), "country", "province", "confirmed")
+    countries = latest.groupBy("country").agg(F.sum("confirmed").alias("confirmed")).select(
+        F.lit("country").alias("level"), "country", F.lit(None).cast("string").alias("province"), "confirmed"
     )
-    level = (
-        F.when(F.col("_g") == 0, F.lit("series"))
-        .when(F.col("_g") == 1, F.lit("country"))
-        .otherwise(F.lit("world"))
+    world = latest.agg(F.sum("confirmed").alias("confirmed")).select(
+        F.lit("world").alias("level"),
+        F.lit(None).cast("string").alias("country"),
+        F.lit(None).cast("string").alias("province"),
+        "confirmed",
     )
-    return rolled.select(level.alias("level"), "country", "province", "confirmed")
+    return series.unionByName(countries).unionByName(world)
 
 
 def increment_reconciliation(obs: DataFrame) -> DataFrame:
