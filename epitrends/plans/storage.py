@@ -277,7 +277,8 @@ def incremental_world_daily_totals(
     A run stopped at any point resumes after the last recorded batch; a
     batch applied twice (stopped after its merge, before its record) changes
     nothing, because the merge is a MAX.  ``stop_after_commits`` stops early,
-    as an interrupted run would.  Returns the totals table.
+    as an interrupted run would.  Rows without a load time belong to no
+    batch.  Returns the totals table.
     """
     spark = observations.sparkSession
     state, output, progress = (f"{state_dir}/{n}" for n in ("series_days", "world_daily", "progress"))
@@ -285,7 +286,11 @@ def incremental_world_daily_totals(
     done = read_if_exists(spark, progress, PROGRESS_SCHEMA)
     # Which observation months each pending batch touches: one small
     # aggregate (at most batches x months rows), so commits need no extra pass.
-    plan = observations.select(batch.alias("batch"), iso_month(DATE).alias(PARTITION)).distinct()
+    plan = (
+        observations.where(F.col("ingested_at").isNotNull())
+        .select(batch.alias("batch"), iso_month(DATE).alias(PARTITION))
+        .distinct()
+    )
     if done is not None:
         plan = plan.join(done, "batch", "left_anti")
     touched: dict = {}
