@@ -273,6 +273,11 @@ def country_lagged_cfr(spark: SparkSession, data_dir: str, lag_days: int = 14) -
     return T.country_lagged_cfr(_obs(spark, data_dir), lag_days)
 
 
+def series_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series days with increments far above their trailing median."""
+    return T.series_spike_days(_obs(spark, data_dir))
+
+
 def series_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """World monthly totals as reported and with downward revisions undone."""
     return T.series_revision_impact(_obs(spark, data_dir))

@@ -205,6 +205,41 @@ def country_lagged_cfr(obs: DataFrame, lag_days: int = 14) -> DataFrame:
     )
 
 
+def _array_median(arr: str) -> F.Column:
+    """Median of a sorted numeric array column (mean of the two middle values when even)."""
+    n = F.size(arr)
+    upper = F.get(F.col(arr), (n / 2).cast("int"))
+    lower = F.get(F.col(arr), ((n - 1) / 2).cast("int"))
+    return F.when(n > 0, (lower + upper) / 2)
+
+
+def series_spike_days(obs: DataFrame, factor: float = 5.0, lookback: int = 14) -> DataFrame:
+    """Series days whose new cases exceed ``factor`` times the median of the previous ``lookback`` increments.
+
+    Increments are those of ``series_daily_increments`` (calendar order,
+    against the last non-NULL value).  The median runs over the series'
+    previous ``lookback`` reported days with a non-NULL increment; a day is a
+    spike when that median is positive and the day's increment is more than
+    ``factor`` times it -- typically a data-entry error or a batch of
+    catch-up reporting.  The window holds at most ``lookback`` rows of one
+    series.
+    """
+    inc = series_daily_increments(obs).where(F.col("new_confirmed").isNotNull())
+    w = Window.partitionBy(*SERIES).orderBy(DATE).rowsBetween(-lookback, -1)
+    previous = F.array_sort(F.collect_list("new_confirmed").over(w))
+    with_median = inc.withColumn("_prev", previous).withColumn("trailing_median", _array_median("_prev"))
+    spikes = with_median.where(
+        (F.col("trailing_median") > 0) & (F.col("new_confirmed") > F.lit(factor) * F.col("trailing_median"))
+    )
+    return spikes.select(
+        *SERIES,
+        DATE,
+        "new_confirmed",
+        "trailing_median",
+        (F.col("new_confirmed") / F.col("trailing_median")).alias("ratio"),
+    )
+
+
 def series_revision_impact(obs: DataFrame) -> DataFrame:
     """Per month: the world monthly total as reported and with downward revisions undone.
 
