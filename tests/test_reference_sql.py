@@ -26,3 +26,20 @@ def test_job_matches_reference_sql(spark, dataset, name):
     got = as_rows(run(spark, name, folder).collect())
     expected = as_rows(duck(folder).sql(SQL[name]).fetchall())
     assert got == expected
+
+
+# Jobs whose results SQL cannot state exactly; each has its own test against
+# exact computations, synthetic data with known answers or held-out days.
+CHECKED_OTHERWISE = {
+    "approx_distinct_provinces",
+    "approx_new_case_quantiles",
+    "country_growth_rate",
+    "country_reporting_lag",
+    "country_logistic_fit",
+    "trajectory_clusters",
+    "forecast_country_new_cases",
+}
+
+
+def test_every_job_is_checked():
+    assert set(all_jobs()) - set(SQL) == CHECKED_OTHERWISE
