@@ -30,16 +30,23 @@ def map_rows(df: DataFrame, rows: Callable[..., Iterable[tuple]], schema: str) -
     target = _arrow_schema(df, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch):
-                out = list(rows(*(c.to_pylist() for c in part.columns)))
-                columns = list(zip(*out)) if out else [[] for _ in target]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(columns, target)], schema=target)
+        for part in parts(batches):
+            out = list(rows(*(c.to_pylist() for c in part.columns)))
+            columns = list(zip(*out)) if out else [[] for _ in target]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, target)], schema=target)
 
     return df.mapInArrow(run, schema)
 
 
+def parts(batches: Iterable[pa.RecordBatch], most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``most`` bytes, so that long texts don't fill a task's memory."""
+    for batch in batches:
+        count = max(1, min(batch.num_rows, -(-batch.nbytes // most)))
+        step = max(1, -(-batch.num_rows // count))
+        for at in range(0, batch.num_rows, step):
+            yield batch.slice(at, step)
+
+
 def map_groups(df: DataFrame, keys: list[str], run_table: Callable[[pa.Table], pa.Table],
                schema: str, order: tuple[str, ...] = (), max_rows: int = 200_000,
                max_bytes: int = 16_000_000) -> DataFrame:
@@ -70,14 +77,6 @@ def _arrow_schema(df: DataFrame, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _slices(batch: pa.RecordBatch, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``most`` bytes, so that long texts don't fill a task's memory."""
-    parts = max(1, min(batch.num_rows, -(-batch.nbytes // most)))
-    step = -(-batch.num_rows // parts)
-    for at in range(0, batch.num_rows, max(step, 1)):
-        yield batch.slice(at, step)
-
-
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], max_rows: int,
                   max_bytes: int) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
