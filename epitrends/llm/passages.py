@@ -188,6 +188,7 @@ class Passages:
     def _compare(self, texts: DataFrame, slices: DataFrame) -> DataFrame:
         """Repeated windows of slices that share a key but differ."""
         def search(table: pa.Table) -> pa.Table:
+            table = table.filter(_first_of_place(table))  # repeated rows bring their pieces again
             windows = table["windows"].to_numpy()
             found = self.find(table["piece"].to_pylist(), windows)
             owner = np.repeat(np.arange(len(windows)), windows)
@@ -263,6 +264,15 @@ def without(units: list | bytes, spans: list[tuple[int, int]]) -> list:
     return [units[a:b] for a, b in zip(edges[::2], edges[1::2])]
 
 
+def _first_of_place(table: pa.Table) -> pa.Array:
+    first = np.zeros(len(table), bool)
+    first[:1] = True
+    for column in ("key", "doc_id", "place"):
+        values = table[column].fill_null(-(1 << 63)).to_numpy()
+        first[1:] |= values[1:] != values[:-1]
+    return pa.array(first)
+
+
 def _tag(text: bytes) -> int:
     return xxhash.xxh64_intdigest(text, 42) % (1 << 64) & ((1 << TAG_BITS) - 1)
 
