@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent, or NaN.
 # Thousands separators, infinities and surrounding blanks are not numbers.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The same pattern written as a Spark SQL string literal body.
 DECIMAL_PATTERN_SQL = DECIMAL_PATTERN.replace("\\", "\\\\")
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 NAN_TEXT = "NaN"
 
 # Period label patterns: month-year and month-day-year without leading zeros,
@@ -27,6 +27,8 @@ ISO_MONTH = "yyyy-MM"
 # two-digit month and day.
 ISO_DATE = "yyyy-MM-dd"
 US_DATE = "M/d/yyyy"
+# What texts of these layouts look like; the date parser itself takes more digits.
+DATE_SHAPES = {ISO_DATE: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", US_DATE: r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"}
 
 
 def _col(c: Column | str) -> Column:
@@ -73,7 +75,7 @@ def whole_number(c: Column | str) -> Column:
 
 def iso_date(c: Column | str) -> Column:
     """Text parsed strictly as yyyy-MM-dd; impossible dates give NULL."""
-    return F.try_to_date(_col(c), ISO_DATE)
+    return delivery_date(c, (ISO_DATE,))
 
 
 DELIVERY_DATE_FORMATS = (ISO_DATE, US_DATE)
@@ -83,7 +85,7 @@ def delivery_date(c: Column | str, formats: tuple[str, ...] = DELIVERY_DATE_FORM
     """Text parsed with the first of ``formats`` that fits (by default yyyy-MM-dd, then
     month/day/year); NULL when none does."""
     c = _col(c)
-    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
+    return F.coalesce(*[F.when(c.rlike(DATE_SHAPES.get(f, "")), F.try_to_date(c, f)) for f in formats])
 
 
 def month_start(c: Column | str) -> Column:

@@ -9,7 +9,7 @@ feed revises it.  A few operators cover almost every analysis:
 * ``increments``    -- a running total turned into per-period increments, with
   the previous total taken in calendar order or in value order;
 * ``ratio_of_peaks`` -- MAX of one measure over MAX of another per group;
-* ``rows_on_latest_date`` / ``latest_value_per_group`` -- the rows, or the
+* ``peaks_on_latest_date`` / ``latest_value_per_group`` -- the rows, or the
   value, on each group's own latest date.
 
 They are plain DataFrame compositions: aggregations get Spark's partial
@@ -192,22 +192,28 @@ def join_null_safe(
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def rows_on_latest_date(
+def peaks_on_latest_date(
     df: DataFrame,
     group: Sequence[str],
+    series: Sequence[str],
+    measures: Sequence[str],
     date: str = "observation_date",
 ) -> DataFrame:
-    """The dated rows of each group that fall on the group's own latest date.
+    """Peaks of the series that report on their group's latest date, on that date.
 
-    A group's latest date is one small aggregate (partially aggregated per
-    task); joining it back filters the big table before any wide shuffle.
-    The join side has one row per group, so adaptive execution turns it into
-    a broadcast join at run time when it is small and keeps a shuffle join
-    otherwise; no size is assumed.
+    MAX(struct(date, measure)) gives each series its latest date and the
+    largest value on it, NULL if it has none there.  Rows are reduced to one
+    per series inside each task, before the only shuffle of raw rows; the
+    group's latest date is then taken over series.
     """
-    dated = df.where(F.col(date).isNotNull())
-    latest = dated.groupBy(*group).agg(F.max(date).alias("_latest"))
-    joined = join_null_safe(dated, latest, group)
+    newest = df.where(F.col(date).isNotNull()).groupBy(*series).agg(
+        *[F.max(F.struct(F.col(date).alias("d"), F.col(m).alias("v"))).alias(m) for m in measures]
+    )
+    per_series = newest.select(
+        *series, F.col(f"{measures[0]}.d").alias(date), *[F.col(f"{m}.v").alias(m) for m in measures]
+    )
+    latest = per_series.groupBy(*group).agg(F.max(date).alias("_latest"))
+    joined = join_null_safe(per_series, latest, group)
     return joined.where(F.col(date) == F.col("_latest")).drop("_latest")
 
 

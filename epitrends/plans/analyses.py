@@ -40,7 +40,7 @@ from epitrends.operators.counters import (
     previous_in_value_order,
     ratio_of_peaks,
     rollup_sum,
-    rows_on_latest_date,
+    peaks_on_latest_date,
     series_peaks,
     top_k,
 )
@@ -319,8 +319,8 @@ def world_latest_cases(obs: DataFrame) -> DataFrame:
 
 def country_latest_cases(obs: DataFrame, k: int | None = 20) -> DataFrame:
     """Each country's cases on its own newest date; the k highest, NULLs last, ties by country."""
-    latest = rows_on_latest_date(obs, ["country"])
-    peaks = floor_measures(series_peaks(latest, measures=["confirmed"]), ["confirmed"])
+    latest = peaks_on_latest_date(obs, ["country"], ["country", "province"], ["confirmed"])
+    peaks = floor_measures(latest, ["confirmed"])
     per_country = rollup_sum(peaks, ["country"], ["confirmed"], floor="before").withColumnRenamed(
         "confirmed", "cases"
     )

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitrends.operators.counters import series_peaks
 from epitrends.plans import analyses as A
 from epitrends.plans import dashboard as D
 from epitrends.plans import exports as E
@@ -29,11 +30,13 @@ from epitrends.sources.tables import (
     read_observations,
     read_table,
     run_folder,
+    work_dir,
     write_table,
 )
 from epitrends.sources.tables import write_observations_by_month as write_observations_by_month_to
 
 Analysis = Callable[[DataFrame], DataFrame]
+NEED_ALL_ROWS = (A.confirmed_row_sum, A.deaths_recoveries_totals)
 
 
 def whole_job(
@@ -46,14 +49,26 @@ def whole_job(
 ) -> DataFrame:
     """Declare and load the observation table, then run ``analysis`` on it.
 
-    ``also`` are companion analyses the job shows before its result.
+    ``also`` are companion analyses the job shows before its result.  With
+    ``show`` the loaded rows are reduced to series-day peaks once and all
+    analyses but the all-row sums work on those.
     """
-    loaded = declare_and_load(spark, read_observations(spark, data_dir), table)
-    if show:
-        for extra in also:
-            extra(loaded).show(truncate=False)
-    result = analysis(loaded)
-    if show:
+    return analyse_loaded(declare_and_load(spark, read_observations(spark, data_dir), table), analysis, also, show)
+
+
+def analyse_loaded(loaded: DataFrame, analysis: Analysis, also: Sequence[Analysis] = (), show: bool = True) -> DataFrame:
+    """Run ``analysis`` on loaded observations, showing it and its companions if asked."""
+    if not show:
+        return analysis(loaded)
+    peaks = None
+    for step in (*also, analysis):
+        if step in NEED_ALL_ROWS:
+            result = step(loaded)
+        else:
+            if peaks is None:
+                work_dir(loaded.sparkSession)
+                peaks = series_peaks(loaded, by=[S.DATE], measures=S.MEASURES).checkpoint()
+            result = step(peaks)
         result.show(truncate=False)
     return result
 
@@ -495,6 +510,10 @@ def dash_chart_series(
 
 # --------------------------------------------------------------------------
 # Storage
+#
+# ``folder`` names the job's tables from run to run: a job called again with it
+# resumes, merges into or replaces what is there.  Without it every run has a
+# new folder.
 
 
 def load_overwrite(spark: SparkSession, data_dir: str, drop: bool = True, table: str = OBSERVATION_TABLE) -> DataFrame:
@@ -502,30 +521,32 @@ def load_overwrite(spark: SparkSession, data_dir: str, drop: bool = True, table:
     return declare_and_load(spark, read_observations(spark, data_dir), table, drop_first=drop)
 
 
-def write_observations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_observations_by_month(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the observations partitioned by yyyy-MM month and return the stored table."""
-    return write_observations_by_month_to(read_observations(spark, data_dir), run_folder(spark, "observations_by_month"))
+    return write_observations_by_month_to(read_observations(spark, data_dir), folder or run_folder(spark, "observations_by_month"))
 
 
-def dedupe_series_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_series_days(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the de-duplicated series-day table and return it."""
-    return S.write_series_days(_obs(spark, data_dir), run_folder(spark, "series_days"))
+    return S.write_series_days(_obs(spark, data_dir), folder or run_folder(spark, "series_days"))
 
 
-def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_reports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the eight dashboard report files and return their row counts."""
-    return E.export_reports(_obs(spark, data_dir), run_folder(spark, "reports"))
+    return E.export_reports(_obs(spark, data_dir), folder or run_folder(spark, "reports"))
 
 
-def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_corrections(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the deliveries into a keyed table (latest load wins) and return the table."""
-    return S.merge_corrections(_obs(spark, data_dir), run_folder(spark, "merged_observations"))
+    return S.merge_corrections(_obs(spark, data_dir), folder or run_folder(spark, "merged_observations"))
 
 
-def incremental_load_restart(spark: SparkSession, data_dir: str, batches_per_commit: int = 62) -> DataFrame:
+def incremental_load_restart(
+    spark: SparkSession, data_dir: str, batches_per_commit: int = 62, folder: str | None = None
+) -> DataFrame:
     """Maintain world daily totals from ingest-day batches with saved progress; return the totals."""
     return S.incremental_world_daily_totals(
-        _obs(spark, data_dir), run_folder(spark, "incremental_world_daily"), batches_per_commit
+        _obs(spark, data_dir), folder or run_folder(spark, "incremental_world_daily"), batches_per_commit
     )
 
 

@@ -95,16 +95,16 @@ def fit_logistic(t: np.ndarray, y: np.ndarray, max_iter: int = 200, tol: float =
                 break
         else:
             lam *= 4.0
-            if lam > 1e12:
-                converged = True
+            if lam > 1e12:  # no step lowers the error any more
+                converged = cost <= 1e-20
                 break
     rmse = float(np.sqrt(cost / len(ys))) * scale
     return params[0] * scale, params[1], params[2], rmse, it, converged
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    country = pdf["country"].iloc[0]
     pdf = pdf.dropna(subset=["cases"]).sort_values(DATE)
-    country = pdf["country"].iloc[0] if len(pdf) else None
     if len(pdf) < 4:
         return pd.DataFrame(
             [[country, None, None, None, None, len(pdf), 0, False]], columns=LOGISTIC_SCHEMA.fieldNames()

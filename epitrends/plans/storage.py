@@ -102,6 +102,11 @@ def _with_partition(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, iso_month(DATE))
 
 
+def touched_months(rows: DataFrame) -> list:
+    """The months of ``rows``, read from the dates alone (call it on rows before they are grouped)."""
+    return [r[0] for r in rows.select(iso_month(DATE)).distinct().collect()]
+
+
 def upsert_partitions(
     updates: DataFrame,
     path: str,
@@ -210,7 +215,7 @@ def merge_corrections(deliveries: DataFrame, target: str) -> DataFrame:
     rows = deliveries.where(F.col(DATE).isNotNull() & F.col("country").isNotNull()).select(
         *[f.name for f in MERGED_SCHEMA.fields]
     )
-    upsert_partitions(latest_row_wins(rows), target, latest_row_wins)
+    upsert_partitions(latest_row_wins(rows), target, latest_row_wins, touched_months(rows))
     return read_partitioned(deliveries.sparkSession, target, MERGED_SCHEMA).select(
         *[f.name for f in MERGED_SCHEMA.fields]
     )
@@ -231,7 +236,7 @@ PEAK_SCHEMA = T.StructType(
 def merge_series_day_peaks(rows: DataFrame, state: str, months: list | None = None) -> list:
     """Fold rows into the series-day peak table at ``state`` (idempotent MAX merge)."""
     peaks = max_merge(rows.select(*[f.name for f in PEAK_SCHEMA.fields]))
-    return upsert_partitions(peaks, state, max_merge, months)
+    return upsert_partitions(peaks, state, max_merge, touched_months(rows) if months is None else months)
 
 
 def world_daily_from_peaks(peaks: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitrends.functions import iso_month, month_start, safe_divide, week_start
@@ -28,7 +28,7 @@ from epitrends.operators.counters import (
     nonnull_increments,
     previous_nonnull,
     rollup_sum,
-    rows_on_latest_date,
+    peaks_on_latest_date,
     series_peaks,
     trailing_sum_by_days,
 )
@@ -113,15 +113,28 @@ def world_daily_carry_forward(obs: DataFrame, measures=("confirmed", "deaths"))
     non-NULL value of that measure.  Summing changes per day and taking the
     running sum over the calendar gives, on each day, the sum over series of
     their latest values.  The calendar and the daily changes both have one
-    row per day, so the final window is small whatever the data size.  A
+    row per day, so the final window is small whatever the data size.
+    Changes are added as exact decimals (eight places), so nothing is lost
+    before the floor; a day on which some series stands at NaN is NaN's floor.  A
     measure is NULL on days before any series has reported it.
     """
     measures = list(measures)
     daily = series_peaks(dated(obs), by=[DATE], measures=measures)
     for m in measures:
         daily = previous_nonnull(daily, m, DATE, SERIES, f"_prev_{m}")
+
+    def exact(c: str) -> Column:
+        return F.coalesce(F.col(c).try_cast("decimal(28,8)"), F.lit(0))
+
+    def undefined(c: str) -> Column:
+        return F.coalesce(F.isnan(c).cast("int"), F.lit(0))
+
     changes = daily.groupBy(DATE).agg(
-        *[F.sum(F.col(m) - F.coalesce(F.col(f"_prev_{m}"), F.lit(0))).alias(f"_chg_{m}") for m in measures],
+        *[F.sum(F.when(F.col(m).isNotNull(), exact(m) - exact(f"_prev_{m}"))).alias(f"_chg_{m}") for m in measures],
+        *[
+            F.sum(F.when(F.col(m).isNotNull(), undefined(m) - undefined(f"_prev_{m}"))).alias(f"_nan_{m}")
+            for m in measures
+        ],
         *[
             F.count(F.when(F.col(m).isNotNull() & F.col(f"_prev_{m}").isNull(), 1)).alias(f"_new_{m}")
             for m in measures
@@ -132,9 +145,10 @@ def world_daily_carry_forward(obs: DataFrame, measures=("confirmed", "deaths"))
     w = Window.orderBy(DATE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = []
     for m in measures:
-        running = F.sum(F.coalesce(F.col(f"_chg_{m}"), F.lit(0.0))).over(w)
+        running = F.floor(F.sum(F.coalesce(F.col(f"_chg_{m}"), F.lit(0))).over(w)).cast("long")
+        nans = F.sum(F.coalesce(F.col(f"_nan_{m}"), F.lit(0))).over(w)
         started = F.sum(F.coalesce(F.col(f"_new_{m}"), F.lit(0))).over(w) > 0
-        out.append(F.when(started, F.floor(running)).alias(m))
+        out.append(F.when(started & (nans > 0), F.floor(F.lit(float("nan")))).when(started, running).alias(m))
     return joined.select(DATE, *out).orderBy(DATE)
 
 
@@ -327,8 +341,7 @@ def active_cases_by_country(obs: DataFrame) -> DataFrame:
     Sums over the series reporting on that day of each floored measure peak;
     a NULL deaths or recovered counts as 0, a NULL confirmed gives NULL.
     """
-    latest = rows_on_latest_date(obs, ["country"])
-    peaks = floor_measures(series_peaks(latest, by=[DATE], measures=MEASURES), MEASURES)
+    peaks = floor_measures(peaks_on_latest_date(obs, ["country"], SERIES, MEASURES), MEASURES)
     per_country = rollup_sum(peaks, ["country", DATE], MEASURES, floor="before")
     active = F.col("confirmed") - F.coalesce(F.col("deaths"), F.lit(0)) - F.coalesce(F.col("recovered"), F.lit(0))
     return per_country.select("country", DATE, *MEASURES, active.alias("active"))

@@ -53,7 +53,12 @@ def ensure_database(spark: SparkSession, table: str) -> None:
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    """DROP TABLE IF EXISTS."""
+    """DROP TABLE IF EXISTS.
+
+    Each declaration has a folder of its own, so a table declared again under
+    the name starts empty.  Files of the dropped one stay for results that
+    still read them; they lie in the application's part of the shared folder.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
@@ -87,7 +92,7 @@ def create_table(
     if options:
         opts = " OPTIONS (" + ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in options.items()) + ")"
     comment_sql = f" COMMENT {_sql_string(comment)}" if comment else ""
-    location = _sql_string(table_location(spark, table))
+    location = _sql_string(f"{table_location(spark, table)}/{uuid.uuid4().hex[:12]}")
     spark.sql(f"CREATE TABLE {clause}{table} ({columns}) USING {using}{opts}{comment_sql} LOCATION {location}")
 
 
@@ -117,12 +122,19 @@ def declare_and_load(
     table: str = OBSERVATION_TABLE,
     drop_first: bool = False,
 ) -> DataFrame:
-    """Declare the observation table, replace its contents with ``df``, return the table."""
+    """Declare the observation table, replace its contents with ``df``, return the loaded rows.
+
+    Every load writes a folder of its own and points the table at it.  The
+    result reads that folder, so a later or simultaneous load of other data
+    doesn't change what it returns.
+    """
     if drop_first:
         drop_table(spark, table)
     create_observation_table(spark, table, if_not_exists=True)
-    load_overwrite(df, table)
-    return spark.table(table)
+    snapshot = f"{table_location(spark, table)}/{uuid.uuid4().hex[:12]}"
+    conform(df).write.parquet(snapshot)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_string(snapshot)}")
+    return spark.read.schema(OBSERVATION_SCHEMA).parquet(snapshot)
 
 
 def temp_view(df: DataFrame, name: str, replace: bool = True) -> DataFrame:

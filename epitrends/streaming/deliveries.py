@@ -19,8 +19,9 @@ interval.
 from __future__ import annotations
 
 import zlib
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +37,7 @@ from epitrends.plans.storage import (
     read_if_exists,
     read_partitioned,
     refresh_world_daily,
+    touched_months,
     upsert_partitions,
 )
 from epitrends.schema import DELIVERY_SCHEMA
@@ -43,6 +45,7 @@ from epitrends.schema import DELIVERY_SCHEMA
 DATE = "observation_date"
 SERIES = ["country", "province"]
 MEASURES = ["confirmed", "deaths", "recovered"]
+NO_FILE_TOO_OLD = "100000d"
 
 
 def read_delivery_stream(
@@ -51,11 +54,16 @@ def read_delivery_stream(
     max_files_per_trigger: int = 1,
     schema: T.StructType = DELIVERY_SCHEMA,
 ) -> DataFrame:
-    """Stream of delivered rows from Parquet files arriving in ``landing_dir``, oldest first."""
+    """Stream of delivered rows from Parquet files arriving in ``landing_dir``, oldest first.
+
+    A file is read however old its modification time is, as backfills are
+    copied with their times.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
+        .option("maxFileAge", NO_FILE_TOO_OLD)
         .parquet(landing_dir)
     )
 
@@ -125,17 +133,6 @@ LATEST_ROWS_SCHEMA = T.StructType(
 )
 
 
-def _latest_version(spark: SparkSession, path: str, schema: T.StructType, before: int) -> DataFrame | None:
-    """Rows of the newest complete version folder ``v=N`` (N < ``before``) under ``path``."""
-    versioned = read_if_exists(spark, path, T.StructType(schema.fields + [T.StructField("v", T.LongType())]))
-    if versioned is None:
-        return None
-    newest = versioned.where(F.col("v") < before).agg(F.max("v")).first()[0]
-    if newest is None:
-        return None
-    return versioned.where(F.col("v") == newest).drop("v")
-
-
 def country_latest_cases_stream(stream: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Each country's cases on its newest reported day, updated as rows arrive.
 
@@ -144,9 +141,9 @@ def country_latest_cases_stream(stream: DataFrame, out_dir: str, every: str | No
     folded into it by MAX, rows older than the newest date are dropped, and
     the per-country table is rewritten from it.  A late row for an older
     date therefore cannot move the latest date back, and a second row for
-    the latest date counts through the series MAX.  Each micro-batch writes
-    a new state version folder, so a failure mid-write leaves the previous
-    version intact.
+    the latest date counts through the series MAX.  The state has two
+    folders, written in turn: a micro-batch reads the one of the batch before
+    and replaces the other, so a failure mid-write leaves its input intact.
     """
     state, output = f"{out_dir}/latest_rows", f"{out_dir}/country_latest"
 
@@ -155,7 +152,7 @@ def country_latest_cases_stream(stream: DataFrame, out_dir: str, every: str | No
         rows = batch.where(F.col(DATE).isNotNull() & F.col("country").isNotNull()).select(
             *[f.name for f in LATEST_ROWS_SCHEMA.fields]
         )
-        current = _latest_version(spark, state, LATEST_ROWS_SCHEMA, before=batch_id)
+        current = read_if_exists(spark, f"{state}/{(batch_id - 1) % 2}", LATEST_ROWS_SCHEMA)
         combined = rows if current is None else current.unionByName(rows)
         peaks = combined.groupBy(*SERIES, DATE).agg(F.max("confirmed").alias("confirmed"))
         newest = peaks.groupBy("country").agg(F.max(DATE).alias("_newest"))
@@ -165,7 +162,7 @@ def country_latest_cases_stream(stream: DataFrame, out_dir: str, every: str | No
             .select(*[f.name for f in LATEST_ROWS_SCHEMA.fields])
             .checkpoint(eager=True)
         )
-        kept.write.mode("overwrite").parquet(f"{state}/v={batch_id}")
+        kept.write.mode("overwrite").parquet(f"{state}/{batch_id % 2}")
         per_country = kept.groupBy("country", F.col(DATE).alias("latest_date")).agg(
             F.sum(F.floor("confirmed")).alias("cases")
         )
@@ -253,10 +250,9 @@ def _newest_wins(rows: DataFrame) -> DataFrame:
 def series_increments_stream(stream: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Per-series daily increments kept correct when late or corrected rows arrive.
 
-    A micro-batch folds its rows into the series-day peaks, recomputes the
-    increments of the series it touched from their earliest touched day on
-    (a late row changes its own day and the series' following days), and
-    replaces those rows in the output table.
+    A micro-batch folds its rows into the series-day peaks and replaces the
+    increments that this can change: those of the touched days and, for each
+    measure, of the next day that has a value.
     """
     state, output = f"{out_dir}/series_days", f"{out_dir}/increments"
 
@@ -265,11 +261,17 @@ def series_increments_stream(stream: DataFrame, out_dir: str, every: str | None
         rows = batch.where(F.col(DATE).isNotNull())
         if not merge_series_day_peaks(rows, state):
             return
-        touched = rows.groupBy(*SERIES).agg(F.min(DATE).alias("_from"))
+        touched = rows.groupBy(*SERIES).agg(F.collect_set(DATE).alias("_days"))
         peaks = read_partitioned(spark, state, PEAK_SCHEMA)
-        series_rows = join_null_safe(peaks, touched, SERIES)
-        inc = nonnull_increments(series_rows, MEASURES, DATE, SERIES)
-        changed = inc.where(F.col(DATE) >= F.col("_from")).select(
+        series_rows = join_null_safe(peaks, touched, SERIES).withColumn("_own", F.array_contains("_days", F.col(DATE)))
+        earlier = Window.partitionBy(*SERIES).orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
+        follows = [
+            F.coalesce(F.last(F.when(F.col(m).isNotNull(), F.col("_own")), ignorenulls=True).over(earlier), F.lit(False))
+            for m in MEASURES
+        ]
+        flagged = series_rows.withColumn("_changed", reduce(Column.__or__, follows, F.col("_own")))
+        inc = nonnull_increments(flagged, MEASURES, DATE, SERIES)
+        changed = inc.where("_changed").select(
             *SERIES, DATE, *_INC_VALUES, F.lit(batch_id).cast("long").alias("_version")
         )
         upsert_partitions(changed, output, _newest_wins)
@@ -295,7 +297,7 @@ def merge_corrections_stream(stream: DataFrame, out_dir: str, every: str | None
         rows = batch.where(F.col(DATE).isNotNull() & F.col("country").isNotNull()).select(
             *[f.name for f in MERGED_SCHEMA.fields]
         )
-        upsert_partitions(latest_row_wins(rows), target, latest_row_wins)
+        upsert_partitions(latest_row_wins(rows), target, latest_row_wins, touched_months(rows))
 
     return _start(stream, apply, f"{out_dir}/_checkpoint", "merge_corrections", every)
 

@@ -9,7 +9,7 @@ import pytest
 
 from epitrends.plans import trends as T
 
-from conftest import data_dir, duck
+from table_helpers import data_dir, duck
 
 NEW_CASES_SQL = """
 WITH peaks AS (

@@ -6,7 +6,7 @@ import os
 import subprocess
 import sys
 
-from conftest import data_dir
+from table_helpers import data_dir
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 

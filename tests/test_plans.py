@@ -10,7 +10,7 @@ from epitrends.plans import analyses as A
 from epitrends.plans import trends as T
 from epitrends.sources import lines as L
 
-from conftest import data_dir
+from table_helpers import data_dir
 
 
 def plan(df) -> str:

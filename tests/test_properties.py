@@ -13,7 +13,7 @@ from epitrends.plans import analyses as A
 from epitrends.plans import trends as T
 from epitrends.schema import DELIVERY_SCHEMA
 
-from conftest import as_rows, data_dir
+from table_helpers import as_rows, data_dir
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,7 @@ import pytest
 from epitrends.plans.catalog import all_jobs, run
 from epitrends.plans.reference_sql import reference_sql
 
-from conftest import as_rows, data_dir, duck
+from table_helpers import as_rows, data_dir, duck
 
 SQL = reference_sql()
 SLOW = {"incremental_load_restart", "clean_observations", "reject_malformed_lines", "export_reports"}

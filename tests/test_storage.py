@@ -17,7 +17,7 @@ from epitrends.schema import DELIVERY_SCHEMA
 from epitrends.sources.reports import read_report_csv
 from epitrends.sources.tables import declare_and_load, write_observations_by_month
 
-from conftest import as_rows, data_dir
+from table_helpers import as_rows, data_dir
 from golden import golden
 
 

@@ -15,7 +15,7 @@ from epitrends.plans import trends as T
 from epitrends.schema import DELIVERY_SCHEMA
 from epitrends.streaming import deliveries as D
 
-from conftest import as_rows
+from table_helpers import as_rows
 from golden import golden
 
 

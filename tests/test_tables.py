@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from epitrends.plans import jobs
 from epitrends.sources.tables import create_observation_table, drop_table, temp_view
 
-from conftest import data_dir
+from table_helpers import data_dir
 from golden import golden
 
 
@@ -44,7 +44,7 @@ def test_whole_job_shows_its_steps(spark, capsys):
 
 
 def test_tab_delimited_text_table(spark):
-    from epitrends.sources.tables import create_table, table_location
+    from epitrends.sources.tables import create_table
 
     # A made-up staff table declared as tab-separated text, written and read back.
     table = "epitrends_test.staff"
@@ -56,7 +56,7 @@ def test_tab_delimited_text_table(spark):
     rows = [(1, "Ana", "100", "North"), (2, "Bo", None, "South, East")]
     spark.createDataFrame(rows, spark.table(table).schema).write.insertInto(table, overwrite=True)
     assert sorted(tuple(r) for r in spark.table(table).collect()) == sorted(rows)
-    folder = table_location(spark, table).removeprefix("file:")
+    folder = os.path.dirname(spark.table(table).inputFiles()[0].removeprefix("file://"))
     text = "".join(
         open(os.path.join(folder, f), encoding="utf-8").read() for f in os.listdir(folder) if f.startswith("part-")
     )
