@@ -11,7 +11,8 @@ single path, the one the merges themselves would build.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -27,6 +28,20 @@ UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 400_000
 
 
+class KnownWords(dict):
+    """Ids of words by text, worked out at first sight; starts anew when full."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 class PieceCodec:
     """Encoder and decoder of one model file; recent words are kept with their ids."""
 
@@ -48,24 +63,29 @@ class PieceCodec:
         self.automaton.make_automaton()
         # Words can be encoded one by one unless some piece reaches from one into the next.
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
-        self.words = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.known: dict[str, bytes] = {}
-        self.stay_apart = lru_cache(maxsize=500_000)(self._stay_apart)
+        self.chunks = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.by_words = not crossing
+        self.known_chunks = KnownWords(self._encode_chunk)
+        self.known_words = KnownWords(lambda word: self._encode_chunk(SPACE + word))
+        self.stay_apart = lru_cache(maxsize=300_000)(self._stay_apart)
         self.surface = [self._surface(i) for i in range(model.get_piece_size())]
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian 32-bit numbers; none for a missing or empty text."""
-        words = self.words.findall(self.model.normalize(text)) if text else []
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = np.fromiter(self._ids(self.segment(word)), "<i4").tobytes()
-        return b"".join([known[w] for w in words])
+        if not text:
+            return b""
+        text = self.model.normalize(text)
+        if self.by_words and text.startswith(SPACE) and SPACE * 2 not in text:
+            return b"".join(map(self.known_words.__getitem__, text[1:].split(SPACE)))
+        return b"".join(map(self.known_chunks.__getitem__, self.chunks.findall(text)))
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        return array("i", self._ids(self.segment(chunk))).tobytes()
 
     def segment(self, word: str) -> list[str]:
         """The best sequence of pieces; characters that no piece covers stand alone."""
+        if self.merges and self.scores.keys() >= set(word):
+            return self._merged(word)
         scores, merges = self.scores, self.merges
         best = [0.0] + [float("-inf")] * len(word)
         last = [""] * (len(word) + 1)
@@ -87,7 +107,21 @@ class PieceCodec:
             done += 1
             if word[done - 1] not in scores:
                 relax(done, word[done - 1], self.unknown_score)
-        pieces, at = [], len(word)
+        return self._path(last)
+
+    def _merged(self, word: str) -> list[str]:
+        """``segment`` for merge ranks and known characters: the first piece admitted at a position is the only one."""
+        last, stay_apart = [""] * (len(word) + 1), self.stay_apart
+        for at, piece in self.automaton.iter(word):
+            if not last[at + 1]:
+                start = at + 1 - len(piece)
+                if not start or last[start] and stay_apart(last[start], piece):
+                    last[at + 1] = piece
+        return self._path(last)
+
+    @staticmethod
+    def _path(last: list[str]) -> list[str]:
+        pieces, at = [], len(last) - 1
         while at:
             pieces.append(last[at])
             at -= len(last[at])
@@ -98,14 +132,12 @@ class PieceCodec:
         text = b"".join([self.surface[i] for i in ids.tolist()]).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") and self.model.normalize("a").startswith(SPACE) else text
 
-    def _ids(self, pieces: list[str]) -> Iterator[int]:
-        for piece in pieces:
-            if piece in self.ids:
-                yield self.ids[piece]
-            elif self.has_bytes:
-                yield from (self.bytes[b] for b in piece.encode())
-            else:
-                yield self.model.unk_id()
+    def _ids(self, pieces: list[str]) -> list[int]:
+        ids = [self.ids.get(piece, -1) for piece in pieces]
+        if -1 not in ids:
+            return ids
+        unknown = (lambda p: [self.bytes[b] for b in p.encode()]) if self.has_bytes else lambda p: [self.model.unk_id()]
+        return [i for piece, known in zip(pieces, ids) for i in ([known] if known >= 0 else unknown(piece))]
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces in score order ends in just these two."""
