@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from epitrends.llm.batches import map_rows, stored
 
 ROWS_PER_RANKING = 10_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 
 class WordEncoder:
