@@ -6,6 +6,7 @@ from epitrends.functions.expressions import (
     blank_to_null,
     day_label,
     delivery_date,
+    finite,
     floor_count,
     format_ratio,
     iso_date,
@@ -27,6 +28,7 @@ __all__ = [
     "blank_to_null",
     "day_label",
     "delivery_date",
+    "finite",
     "floor_count",
     "format_ratio",
     "iso_date",

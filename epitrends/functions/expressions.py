@@ -50,6 +50,11 @@ def null_to_zero(c: Column | str) -> Column:
     return F.coalesce(_col(c), F.lit(0))
 
 
+def finite(c: Column | str) -> Column:
+    """A double, NULL where it is infinite or not a number."""
+    return F.when(F.abs(_col(c)) < float("inf"), _col(c))
+
+
 def lenient_number(c: Column | str) -> Column:
     """Text read as a decimal number (sign, fraction, exponent, or NaN); else NULL."""
     c = _col(c)

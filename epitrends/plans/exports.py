@@ -48,21 +48,27 @@ REPORT_PRODUCERS = {
 }
 
 
+def write_reports(obs: DataFrame, folder: str) -> dict[str, int]:
+    """Write every report under ``folder/<name>``; returns their numbers of columns."""
+    work_dir(obs.sparkSession)
+    peaks = series_peaks(obs, by=["observation_date"], measures=["confirmed", "deaths"]).checkpoint()
+    widths = {}
+    for name, producer in REPORT_PRODUCERS.items():
+        result = producer(peaks)
+        write_report_csv(result, f"{folder}/{name}")
+        widths[name] = len(result.columns)
+    return widths
+
+
 def export_reports(obs: DataFrame, folder: str) -> DataFrame:
     """Write every report under ``folder/<name>`` and return (report, rows) per file.
 
     ``rows`` is counted on the written files read back as text, so it also
     checks that the exports are readable by the dashboard queries.
     """
-    spark = obs.sparkSession
-    work_dir(spark)
-    peaks = series_peaks(obs, by=["observation_date"], measures=["confirmed", "deaths"]).checkpoint()
-    counts = []
-    for name, producer in REPORT_PRODUCERS.items():
-        result = producer(peaks)
-        path = f"{folder}/{name}"
-        write_report_csv(result, path)
-        back = read_report_csv(spark, path, len(result.columns))
-        counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
+    counts = [
+        read_report_csv(obs.sparkSession, f"{folder}/{name}", width)
+        .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+        for name, width in write_reports(obs, folder).items()
+    ]
     return reduce(DataFrame.unionByName, counts)
-

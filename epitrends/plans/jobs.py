@@ -14,10 +14,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitrends.functions import finite
 from epitrends.operators.counters import series_peaks
 from epitrends.plans import analyses as A
 from epitrends.plans import dashboard as D
 from epitrends.plans import exports as E
+from epitrends.plans import growth as G
 from epitrends.plans import models as M
 from epitrends.plans import storage as S
 from epitrends.plans import quality as Q
@@ -165,6 +167,26 @@ def monthly_new_cases(spark: SparkSession, data_dir: str, show: bool = True) ->
     )
 
 
+def delivered_files_monthly_cfr(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+    """World monthly new cases, new deaths and CFR straight from delivered text files.
+
+    Cleans the lines, loads them into the observation table, writes the bad
+    ones to a quarantine table and reports.  A measure that is not a finite
+    number counts as missing.
+    """
+    lines = _lines(spark, data_dir)
+    write_table(L.reject_malformed_lines(lines), run_folder(spark, "rejected_lines"))
+    loaded = declare_and_load(spark, L.clean_observations(lines))
+    return analyse_loaded(loaded.withColumns({m: finite(m) for m in S.MEASURES}), A.world_monthly_cfr, show=show)
+
+
+def dashboard_from_exports(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the eight report files and return every dashboard panel as read from them."""
+    folder = folder or run_folder(spark, "reports")
+    E.write_reports(_obs(spark, data_dir), folder)
+    return D.all_panels(lambda name: read_report(spark, folder, name, fmt="csv"))
+
+
 # --------------------------------------------------------------------------
 # Analyses over the delivered observations
 
@@ -363,10 +385,35 @@ def approx_new_case_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.approx_new_case_quantiles(_obs(spark, data_dir))
 
 
+def country_doubling_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doubling time of cumulative cases per country and day."""
+    return G.country_doubling_time_series(_obs(spark, data_dir))
+
+
+def country_epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of high incidence per country."""
+    return G.country_epidemic_waves(_obs(spark, data_dir))
+
+
+def province_share_of_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share and rank of provinces in their country's monthly new cases."""
+    return G.province_share_of_country(_obs(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # Data quality
 
 
+def series_day_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published versions of every series' day with their validity."""
+    return Q.series_day_history(_obs(spark, data_dir))
+
+
+def split_series_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places under several spellings and what totals count twice."""
+    return Q.split_series_overcount(_obs(spark, data_dir))
+
+
 def downward_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log of downward revisions of cumulative measures."""
     return Q.downward_revisions(_obs(spark, data_dir))

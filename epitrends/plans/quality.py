@@ -7,7 +7,7 @@ rows so that the analyses' definitions can be judged against the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitrends.operators.counters import previous_nonnull, series_peaks
@@ -163,3 +163,45 @@ def world_daily_late_revisions(obs: DataFrame, on_time_days: int = 1) -> DataFra
     return joined.select(
         DATE, "first_total", "final_total", (F.col("final_total") - F.col("first_total")).alias("late_revision")
     ).orderBy(DATE)
+
+
+def series_day_history(obs: DataFrame) -> DataFrame:
+    """Every published state of each series' day, with its period of validity.
+
+    A load's state is the row with the largest ``sno`` (then the largest
+    measures) among the rows loaded at that moment.  A state that repeats the
+    measures of the one before adds no version.  Rows without a date or country
+    are left out.  Windows run over the loads of one day of one series.
+    """
+    key = [*SERIES, DATE]
+    loads = dated(obs).where(F.col("country").isNotNull()).groupBy(*key, "ingested_at") \
+        .agg(F.max(F.struct("sno", *MEASURES)).alias("row")).select(*key, "ingested_at", F.struct(
+            *(F.col(f"row.{m}").alias(m) for m in MEASURES)).alias("state"))
+    in_order = Window.partitionBy(*key).orderBy("ingested_at")
+    versions = loads.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return versions.select(
+        *key,
+        F.row_number().over(in_order).alias("version"),
+        "state.*",
+        F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(in_order).alias("valid_to"),
+    )
+
+
+def split_series_overcount(obs: DataFrame) -> DataFrame:
+    """Places stored under several spellings, and what sums of series peaks count twice because of it.
+
+    Spellings differ in letter case, outer spaces, or a missing against an
+    empty province.  The overcount of a measure is the sum of the spellings'
+    whole peaks minus the largest of them.
+    """
+    peaks = series_peaks(obs.where(F.col("country").isNotNull()), measures=MEASURES)
+    place = [F.lower(F.trim(F.coalesce(F.col(c), F.lit("")))).alias(c) for c in SERIES]
+    found = peaks.groupBy(*place).agg(
+        F.count(F.lit(1)).cast("int").alias("spellings"),
+        *(
+            (F.sum(F.floor(m)) - F.floor(F.max(m))).alias(f"{name}_overcount")
+            for name, m in zip(("cases", "deaths", "recovered"), MEASURES)
+        ),
+    )
+    return found.where("spellings > 1")

@@ -33,9 +33,11 @@ def test_job_matches_reference_sql(spark, dataset, name):
 CHECKED_OTHERWISE = {
     "approx_distinct_provinces",
     "approx_new_case_quantiles",
+    "country_doubling_time_series",
     "country_growth_rate",
     "country_reporting_lag",
     "country_logistic_fit",
+    "dashboard_from_exports",
     "trajectory_clusters",
     "forecast_country_new_cases",
 }

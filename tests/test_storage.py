@@ -134,13 +134,7 @@ def test_dashboard_reads_exported_reports(spark):
     obs = golden(spark, with_header=True)
     folder = fresh("reports-dashboard")
     export_reports(obs, folder).collect()
-    names = {
-        "cfr_month_report": "CFOT", "death_total_report": "CTD", "case_total_report": "CTCC",
-        "daily_new_report": "TDoCC", "cfr_country_report": "CFbC", "world_cfr_report": "CFRW",
-        "monthly_new_report": "MNC", "monthly_cum_report": "MCC",
-    }
-    for report, file in names.items():
-        os.symlink(os.path.join(folder, file), os.path.join(folder, report))
+
     def read(name):
         return read_report(spark, folder, name, fmt="csv")
 
