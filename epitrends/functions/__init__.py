@@ -7,7 +7,6 @@ from epitrends.functions.expressions import (
     day_label,
     delivery_date,
     finite,
-    floor_count,
     format_ratio,
     iso_date,
     iso_month,
@@ -16,7 +15,6 @@ from epitrends.functions.expressions import (
     lenient_number_or_zero,
     month_label,
     month_start,
-    null_to_zero,
     safe_divide,
     week_start,
     whole_number,
@@ -29,7 +27,6 @@ __all__ = [
     "day_label",
     "delivery_date",
     "finite",
-    "floor_count",
     "format_ratio",
     "iso_date",
     "iso_month",
@@ -38,7 +35,6 @@ __all__ = [
     "lenient_number_or_zero",
     "month_label",
     "month_start",
-    "null_to_zero",
     "safe_divide",
     "week_start",
     "whole_number",

@@ -35,21 +35,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def floor_count(c: Column | str) -> Column:
-    """Whole count of a measure: FLOOR of a double, as BIGINT."""
-    return F.floor(_col(c))
-
-
 def safe_divide(num: Column | str, den: Column | str) -> Column:
     """True division; NULL for a zero divisor or a NULL side."""
     return F.try_divide(_col(num), _col(den))
 
 
-def null_to_zero(c: Column | str) -> Column:
-    """IFNULL(x, 0) for numeric columns."""
-    return F.coalesce(_col(c), F.lit(0))
-
-
 def finite(c: Column | str) -> Column:
     """A double, NULL where it is infinite or not a number."""
     return F.when(F.abs(_col(c)) < float("inf"), _col(c))

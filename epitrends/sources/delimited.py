@@ -10,7 +10,6 @@ cleaning step removes.  Blanks around values are kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epitrends.functions import blank_to_null
@@ -62,8 +61,3 @@ def read_observation_tsv(spark: SparkSession, path: str, header: bool = False) -
     return df.withColumns(
         {c: blank_to_null(c) for c in ("observation_date", "province", "country", "last_update")}
     )
-
-
-def with_comment(df: DataFrame, column: str, comment: str) -> DataFrame:
-    """Attach a column comment (kept in the schema's metadata and by catalog tables)."""
-    return df.withColumn(column, F.col(column).alias(column, metadata={"comment": comment}))
