@@ -70,9 +70,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = S
     ``vectors`` and ``queries`` have ``vec_id`` and ``embedding``; a query is
     never its own neighbour.  Scores are cosines in double precision, ties go to
     the smaller ``vec_id``.  Each query is compared with the vectors of its
-    nearest cells, at least ``share`` of all and ``LEAST_COMPARED``.  Vectors that are missing, zero, of another
-    than the usual length, or hold missing or non-finite components take no
-    part, nor do rows without a ``vec_id``.  Of exactly equal vectors the
+    nearest cells, at least ``share`` of all and ``LEAST_COMPARED``.  Vectors
+    that are missing, zero, of another than the usual length, or hold missing or
+    non-finite components take no part, nor do rows without a ``vec_id``.  Of exactly equal vectors the
     ``k + 1`` smallest ids are enough to answer any query; the rest are left
     aside before they are gathered.
     """
@@ -96,8 +96,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = S
     held = np.zeros((centroids, centroids), np.int64)
     for row in filed.groupBy("first", "second").count().toLocalIterator():  # a row per cell at most
         held[row["first"], row["second"]] = row["count"]
-    return _reranked(filed, _probes(queries.where(dimension), books, half, held, max(k + 1, LEAST_COMPARED, share * held.sum())),
-                     books, half, held, k)
+    queries = queries.where(dimension)
+    probes = _probes(queries, books, half, held, max(k + 1, LEAST_COMPARED, share * held.sum()))
+    return _reranked(filed, probes, books, half, held, queries.count(), k)
 
 
 def _filed(entries: DataFrame, books: list[np.ndarray], half: int) -> DataFrame:
@@ -142,26 +143,37 @@ def _walk(first: np.ndarray, second: np.ndarray, held: np.ndarray, wanted: float
 
 
 def _reranked(filed: DataFrame, probes: DataFrame, books: list[np.ndarray], half: int, held: np.ndarray,
-              k: int) -> DataFrame:
-    """Exact scores of the vectors in the probed cells; rows of many vectors are compared in blocks."""
+              asking: int, k: int) -> DataFrame:
+    """Exact scores of the vectors in the probed cells.
+
+    Vectors and queries are both dealt into blocks, so one comparison holds
+    about ``ROWS_PER_BLOCK`` of each, however many share a centroid.
+    """
     parts = np.maximum(1, -(-held.sum(1) // ROWS_PER_BLOCK))
+    query_parts = max(1, -(-asking // ROWS_PER_BLOCK))
 
     @F.arrow_udf("long")
     def blocks(first: pa.Array) -> pa.Array:
         return pa.array(parts[first.to_numpy()])
 
-    entries = filed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks("first")))
-    asked = probes.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks("first") - 1)))
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+    entries = filed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks("first"))) \
+        .withColumn("query_block", every(F.lit(query_parts).cast("long")))
+    asked = probes.withColumn("block", every(blocks("first"))) \
+        .withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_parts).cast("long")))
     rows = entries.withColumn("reach", F.lit(None).cast("double")) \
         .unionByName(asked.withColumn("second", F.lit(None).cast("long")))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, first, block = (table[c].to_numpy() for c in ("vec_id", "first", "block"))
+        ids, first, *blocks_of = (table[c].to_numpy() for c in ("vec_id", "first", "block", "query_block"))
         second, reach = table["second"].fill_null(-1).to_numpy(), table["reach"].fill_null(0).to_numpy()
         matrix = _matrix(table["embedding"].combine_chunks())
         norms = np.sqrt((matrix * matrix).sum(1))
-        edges = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (block[1:] != block[:-1]), True])
+        change = np.any([key[1:] != key[:-1] for key in (first, *blocks_of)], axis=0)
+        edges = np.flatnonzero(np.r_[True, change, True])
         found: list[tuple[np.ndarray, ...]] = []
         for lo, hi in zip(edges, edges[1:]):
             entry, asking = lo + np.flatnonzero(second[lo:hi] >= 0), lo + np.flatnonzero(second[lo:hi] < 0)
@@ -174,7 +186,8 @@ def _reranked(filed: DataFrame, probes: DataFrame, books: list[np.ndarray], half
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, int)] * 2 + [np.empty(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
-    scored = map_groups(rows, ["first", "block"], compare, "query_id long, vec_id long, score double", max_rows=10_000)
+    scored = map_groups(rows, ["first", "block", "query_block"], compare,
+                        "query_id long, vec_id long, score double", max_rows=10_000)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scored.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

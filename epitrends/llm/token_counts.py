@@ -2,13 +2,15 @@
 
 A change carries a document as it was and as it is now; an insert has no
 before, a delete no after.  Both sides are tokenised and count with opposite
-signs, so a batch boils down to small signed sums.  Each batch owns one folder of
-the store and replaces it when it is committed again: a repeated or restarted
-commit changes nothing.  Totals are the sums over all batches.
+signs, so a batch boils down to small signed sums.  These are appended to the
+store and count once the batch is entered in its list of commits; of several
+commits of one batch only the last counts, so a repeated or restarted commit
+changes nothing.  Totals are the sums over all batches.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,13 +59,22 @@ def deltas(changes: DataFrame, tokenizers: dict[str, str]) -> DataFrame:
 
 
 def commit(changes: DataFrame, tokenizers: dict[str, str], store: str, batch: int) -> None:
-    """Count ``changes`` as batch number ``batch`` of the store, in place of any earlier attempt at it."""
-    deltas(changes, tokenizers).write.mode("overwrite").parquet(f"{store}/batch={batch}")
+    """Count ``changes`` as batch number ``batch`` of the store, in place of any earlier commit of it.
+
+    The entry in the list of commits is a single row written last: before it
+    the batch counts as it did, and sums of a commit that broke off never count.
+    """
+    mark = {"batch": F.lit(batch).cast("long"), "attempt": F.lit(time.time_ns()).cast("long")}
+    deltas(changes, tokenizers).withColumns(mark).write.mode("append").parquet(f"{store}/sums")
+    changes.sparkSession.range(0, 1, 1, 1).select(*(c.alias(name) for name, c in mark.items())) \
+        .write.mode("append").parquet(f"{store}/commits")
 
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
     """``source, lang, tokenizer, documents, tokens`` over all committed batches; emptied groups are left out."""
-    schema = "source string, lang string, tokenizer string, documents long, tokens long, batch long"
-    return spark.read.schema(schema).parquet(store).groupBy(*GROUPS) \
+    valid = spark.read.schema("batch long, attempt long").parquet(f"{store}/commits") \
+        .groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    schema = "source string, lang string, tokenizer string, documents long, tokens long, batch long, attempt long"
+    return spark.read.schema(schema).parquet(f"{store}/sums").join(valid, ["batch", "attempt"]).groupBy(*GROUPS) \
         .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")) \
         .where("documents != 0 or tokens != 0")
