@@ -5,7 +5,9 @@ over the buckets, one of trusted documents and one of the whole corpus, give
 every n-gram a log-likelihood ratio; a document's score is the mean over its
 n-grams, so long and short texts are judged alike.  Text that the corpus has
 much more of than the trusted documents (tables, symbol noise, shouting)
-scores far below zero.
+scores far below zero.  Rare n-grams say little: each ratio is drawn towards
+zero unless many occurrences speak against it, so that documents with words of
+their own aren't taken for bad ones in a small corpus.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ SYMBOLS = b"#*$%&|<>"
 BUCKET_BITS = 16
 TRUSTED_DOCUMENTS = 20_000
 THRESHOLD = -0.1
+PRIOR_COUNT = 10  # occurrences at the corpus rate that every bucket of the trusted documents is credited with
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -94,7 +97,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     Counts cover every row of ``docs``.  Trusted documents are those whose
     ``doc_id`` is in ``trusted``; of more than ``TRUSTED_DOCUMENTS`` ids those
     with the smallest hashes are taken.  Each task sends one row per bucket at
-    most, and the result has a fixed size.
+    most, and the result has a fixed size.  Without trusted documents all ratios are 0.
     """
     ids = trusted.select("doc_id").where("doc_id is not null").distinct() \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).withColumn("trusted", F.lit(True))
@@ -115,10 +118,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
 
     sums = marked.select("text", "trusted").mapInArrow(count, "bucket long, raw long, target long") \
         .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    raw, target = (np.bincount(sums["bucket"], sums[c], 1 << BUCKET_BITS) + 0.5 for c in ("raw", "target"))
-    if sums["target"].sum() == 0:
-        return np.zeros(1 << BUCKET_BITS)
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
+    raw, target = (np.bincount(sums["bucket"], sums[c], 1 << BUCKET_BITS) for c in ("raw", "target"))
+    expected = raw * target.sum() / max(raw.sum(), 1)
+    return np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
 
 
 def scores(texts: list[bytes | None], ratios: np.ndarray) -> np.ndarray:
