@@ -1,7 +1,8 @@
 """Runnable jobs: each takes (spark, data_dir) and returns the result DataFrame.
 
 ``data_dir`` holds the input tables as ``<name>.parquet`` (``observations``,
-``observation_lines`` and the report tables).  "Whole jobs" reproduce a full
+``observation_lines`` and the report tables), or the observations and reports as
+comma-separated text (``observations.csv``, exported reports).  "Whole jobs" reproduce a full
 batch job: they declare the fixed eight-column observation table, replace its
 contents with the delivered observations, optionally show their intermediate
 tables and result, and return the result.  Pass ``show=False`` to skip the
@@ -184,7 +185,7 @@ def dashboard_from_exports(spark: SparkSession, data_dir: str, folder: str | Non
     """Write the eight report files and return every dashboard panel as read from them."""
     folder = folder or run_folder(spark, "reports")
     E.write_reports(_obs(spark, data_dir), folder)
-    return D.all_panels(lambda name: read_report(spark, folder, name, fmt="csv"))
+    return D.all_panels(lambda name: read_report(spark, folder, name))
 
 
 # --------------------------------------------------------------------------

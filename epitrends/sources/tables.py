@@ -10,12 +10,14 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epitrends.functions import iso_month
 from epitrends.schema import DELIVERY_SCHEMA, OBSERVATION_DDL, OBSERVATION_SCHEMA
+from epitrends.sources.delimited import read_observation_csv
 
 DEFAULT_DATABASE = "epitrends"
 OBSERVATION_TABLE = f"{DEFAULT_DATABASE}.observations"
@@ -31,9 +33,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_table_if_exists(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """``read_table``, or None where the folder has no such table."""
+    try:
+        return read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered observations (eight observation columns plus source_file, ingested_at)."""
-    return read_table(spark, data_dir, "observations")
+    """The delivered observations (eight observation columns plus source_file, ingested_at).
+
+    They are read from ``observations.parquet`` or, where that is missing, from
+    the comma-separated file or folder of files ``observations.csv``.  Rows of
+    text files carry their file's path and time as source and load time.
+    """
+    stored = read_table_if_exists(spark, data_dir, "observations")
+    if stored is not None:
+        return stored
+    lines = read_observation_csv(spark, os.path.join(data_dir, "observations.csv"))
+    return lines.select("*", F.col("_metadata.file_path").alias("source_file"),
+                        F.col("_metadata.file_modification_time").alias("ingested_at"))
 
 
 def conform(df: DataFrame, schema=OBSERVATION_SCHEMA) -> DataFrame:

@@ -94,6 +94,21 @@ def test_a_file_with_an_old_time_is_still_read(spark, tmp_path):
     assert sorted(r.cum_cases for r in S.read_world_daily_totals(spark, out).collect()) == [1, 2, 3]
 
 
+def test_from_a_delivered_text_file_to_the_dashboard(spark, tmp_path):
+    (tmp_path / "observations.csv").write_text(
+        "SNo,ObservationDate,Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered\n"
+        '1,2020-03-01,"North, upper",Testland,x,10,1,0\n'
+        "2,2020-04-01,,Testland,x,30.0,3,\n"
+        "3,2020-04-01,,Otherland,x,40,8,5\n")
+    source, reports = str(tmp_path), str(tmp_path / "reports")
+    loaded = jobs.monthly_cumulative_cases(spark, source, show=False)
+    assert {tuple(r) for r in loaded.collect()} == {(None, None), ("3-2020", 10), ("4-2020", 70)}  # the header has no date
+    jobs.export_reports(spark, source, folder=reports)
+    deaths = jobs.dash_top_deaths(spark, reports, k=2)  # the header comes last
+    assert [tuple(r) for r in deaths.collect()] == [("Otherland", "8"), ("Testland", "4")]
+    assert jobs.observation_quality_report(spark, source).count() == 1
+
+
 def test_a_job_resumes_in_its_folder(spark, tmp_path):
     table(spark, [observation(date(2020, 3, 1), 1.0)]).write.parquet(str(tmp_path / "a" / "observations.parquet"))
     table(spark, [observation(date(2020, 3, 2), 2.0)]).write.parquet(str(tmp_path / "b" / "observations.parquet"))

@@ -136,7 +136,7 @@ def test_dashboard_reads_exported_reports(spark):
     export_reports(obs, folder).collect()
 
     def read(name):
-        return read_report(spark, folder, name, fmt="csv")
+        return read_report(spark, folder, name)
 
     trend = [tuple(r) for r in D.dash_country_cfr_trend(read("cfr_month_report"), "Arland").collect()]
     assert trend == [("1-2021", 0.125), ("10-2020", 0.1), ("9-2020", pytest.approx(4 / 30))]
