@@ -27,8 +27,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the later copies of strings of 400 bytes and more."""
-    return suffix_arrays.without_repeats(docs, length=400)
+    """Texts without the later copies of passages of over 50 words, or of 400 bytes where words are long.
+
+    51 words have 101 bytes at least: a letter each and the spaces between.
+    """
+    return suffix_arrays.without_repeats(docs, length=101, least_words=51, least_bytes=400)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def repeats(length: int = 400, later_only: bool = True) -> Passages:
     def find(pieces: list[bytes], windows: np.ndarray) -> np.ndarray:
         return windows_with_match(pieces, windows, length, later_only)
 
-    return Passages(length, min(64, length), byte_units, find, later_only, most_slices=4000)
+    return Passages(length, min(64, -(-length // 3)), byte_units, find, later_only, most_slices=4000)
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, later_only: bool = True) -> DataFrame:
@@ -89,16 +89,21 @@ def remove_repeats(docs: DataFrame, length: int = 400, later_only: bool = True)
                        cut("text", "spans").alias("cut")).select("doc_id", "n_bytes", "cut.*")
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, least_words: int = 0, least_bytes: int = 0) -> DataFrame:
     """``docs`` with later copies of long strings cut out of ``text``; all other columns stay as they are.
 
+    Copies are found from ``length`` bytes on.  A copied stretch is cut if it
+    has ``least_words`` words, or ``least_bytes`` bytes however few its words.
     Characters of which only a part is covered go with it.  ``n_chars``, where
     present, is counted anew for changed texts.
     """
+    def shortened(text: bytes, spans: list[dict] | None) -> str:
+        long = [(a, b) for a, b in merged(spans) if b - a >= least_bytes or len(text[a:b].split()) >= least_words]
+        return b"".join(without(text, long)).decode("utf-8", "ignore")
+
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array((b"".join(without(t.as_py(), merged(s.as_py()))).decode("utf-8", "ignore")
-                         for t, s in zip(texts, spans)), pa.string())
+        return pa.array((shortened(t.as_py(), s.as_py()) for t, s in zip(texts, spans)), pa.string())
 
     rows = with_spans(docs, repeats(length).repeated(docs))
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(cut("text", "spans"))

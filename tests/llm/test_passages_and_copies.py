@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from epitrends.llm import simhash, suffix_arrays, suffix_automata
 from epitrends.llm.passages import merged, with_spans
 
@@ -81,6 +82,21 @@ def test_cut_documents_keep_their_columns(spark):
     assert out.where("doc_id = 100 and text is null").count() == 1
 
 
+def test_pipeline_cuts_every_copied_passage_of_over_50_words(spark):
+    rng = random.Random(9)
+
+    def words(count, letters):
+        return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=letters)) for _ in range(count))
+
+    tiny, short, few, unbroken = words(51, 1), words(51, 3), words(20, 7), words(1, 400)
+    own = [words(80, 6) for _ in range(8)]
+    texts = [f"{own[2 * i]}\n{p}\n{own[2 * i + 1]}" for i, p in enumerate((tiny, short, few, unbroken))]
+    copies = [f"{i}<{p}>{i}" for i, p in enumerate((tiny, short, few, unbroken))]
+    df = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, df, "").collect()}
+    assert [got[i] for i in range(8)] == [*texts, "0<>0", "1<>1", copies[2], "3<>3"]
+
+
 def test_suffix_ranks_order_suffixes():
     text = bytes(random.Random(4).choices(b"ab", k=300))
     ranks = suffix_arrays.suffix_ranks(text, 12)
