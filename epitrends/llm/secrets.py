@@ -3,7 +3,8 @@
 Besides assignments, cloud access ids and long hexadecimal runs, a string is
 reported when it stands just after a sensitive word and zstandard, primed with
 common identifiers and the text around the string, has to store nearly all of
-it: names, paths and words repeat something already seen, keys don't.
+it: names, paths and words repeat something already seen, keys don't.  A name
+that is new to the text can't be told that way, but by its letter pairs.
 """
 
 from __future__ import annotations
@@ -27,14 +28,22 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 # Words that announce a credential, and the string that may be one.
-SENSITIVE = re.compile(r"(?<![a-z])(?:passphrase|pwd|credentials?|bearer|authorization|private_?key|access_?key"
+SENSITIVE = re.compile(r"password|passwd|secret|token|api_?key"
+                       r"|(?<![a-z])(?:passphrase|pwd|credentials?|bearer|authorization|private_?key|access_?key"
                        r"|client_?secret|auth|signature|session_?id|cookie)(?![a-z])", re.I | re.A)
-SENSITIVE_WORDS = ("passphrase", "pwd", "credential", "bearer", "auth", "private", "access", "client",
+SENSITIVE_WORDS = (*ASSIGN_WORDS, "passphrase", "pwd", "credential", "bearer", "auth", "private", "access", "client",
                    "signature", "session", "cookie")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{16,}", re.A)
 REACH = 60
 SURROUNDINGS = 400
 NOVEL_SHARE = 0.8
+# The letter pairs that make up four fifths of English words and names in code; random letters hit a fifth of them.
+WORD_PAIRS = frozenset("""
+ab ac ad ai al am an ap ar as at be bl ca ce ch ck cl co ct de di do ea ec ed ee ef el em en ep er es et ex fi
+fo ge ha he hi ho ia ic id ie il im in io ir is it ke la le li ll lo ls ly ma me mi mo mp na nc nd ne ng ni no
+ns nt oc od ol om on op or os ot ou ow pa pe pl po pp pr pt ra re rg ri ro rr rs rt se si so sp ss st su ta te
+th ti to tr ts tt tu ty ue ul um un up ur us ut va ve wi""".split())
+WORDLIKE_SHARE = 0.6
 # Names that are common in code and configuration and give nothing away.
 IDENTIFIERS = b"""access_token refresh_token client_id client_secret authorization_code session_id private_key
 public_key api_endpoint base_url username password credentials configuration environment production development
@@ -76,6 +85,13 @@ def novel_bytes(candidate: bytes, surroundings: bytes) -> int:
     return len(compressor.compress(candidate)) - len(compressor.compress(b""))
 
 
+def reads_like_words(candidate: str) -> bool:
+    """Whether the candidate is mostly letters, in pairs that are common in words."""
+    pairs = re.findall("(?=([a-z]{2}))", candidate.lower())
+    return len(pairs) >= WORDLIKE_SHARE * len(candidate) \
+        and sum(p in WORD_PAIRS for p in pairs) >= WORDLIKE_SHARE * len(pairs)
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id`` and ``secrets``, an array of spans.
 
@@ -110,15 +126,21 @@ def redacted(text: Column) -> Column:
 
 
 def _novel(text: str, known: list[Secret]) -> list[Secret]:
-    found: dict[int, Secret] = {}
+    found: list[Secret] = []
+    judged: set[int] = set()
+    taken = bytearray(len(text))
+    for s in known:
+        taken[s.start:s.end] = b"x" * (s.end - s.start)
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end()):
-            start, end = m.span()
-            if start > word.end() + REACH:
-                break
-            if start in found or not re.search("[0-9]", m[0]) or any(s.start < end and start < s.end for s in known):
+        for near in CANDIDATE.finditer(text, word.end(), word.end() + REACH + 16):  # 16: the shortest candidate
+            start = near.start()
+            if start in judged or found and start < found[-1].end:
+                continue
+            judged.add(start)
+            end = CANDIDATE.match(text, start).end()
+            if taken.find(b"x", start, end) >= 0 or reads_like_words(text[start:end]):
                 continue
             around = text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]
-            if novel_bytes(m[0].encode(), around.encode()) >= NOVEL_SHARE * (end - start):
-                found[start] = Secret("novel", start, end, start)
-    return list(found.values())
+            if novel_bytes(text[start:end].encode(), around.encode()) >= NOVEL_SHARE * (end - start):
+                found.append(Secret("novel", start, end, start))
+    return found
