@@ -2,13 +2,15 @@
 
 Besides assignments, cloud access ids and long hexadecimal runs, a string is
 reported when it stands just after a sensitive word and zstandard, primed with
-common identifiers and the text around the string, has to store nearly all of
-it: names, paths and words repeat something already seen, keys don't.  A name
-that is new to the text can't be told that way, but by its letter pairs.
+common identifiers and the text around the string, saves next to nothing over
+the same characters in random order: names, paths and words repeat something
+already seen, keys don't.  A name that is new to the text can't be told that
+way, but by its letter pairs.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,6 +39,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{16,}", re.A)
 REACH = 60
 SURROUNDINGS = 400
 NOVEL_SHARE = 0.8
+LEAST_BYTES = 0.4  # a character; random digits, the smallest alphabet of keys, need 0.415
 # The letter pairs that make up four fifths of English words and names in code; random letters hit a fifth of them.
 WORD_PAIRS = frozenset("""
 ab ac ad ai al am an ap ar as at be bl ca ce ch ck cl co ct de di do ea ec ed ee ef el em en ep er es et ex fi
@@ -85,6 +88,17 @@ def novel_bytes(candidate: bytes, surroundings: bytes) -> int:
     return len(compressor.compress(candidate)) - len(compressor.compress(b""))
 
 
+def is_novel(candidate: str, surroundings: str) -> bool:
+    """Whether the candidate takes as many bytes as a random string of its own characters.
+
+    Random keys take fewer bytes than characters once they are long, by the size of their alphabet.
+    """
+    shuffled = "".join(random.Random(0).sample(candidate, len(candidate)))
+    own = novel_bytes(shuffled.encode(), b"")
+    return own >= LEAST_BYTES * len(candidate) \
+        and novel_bytes(candidate.encode(), surroundings.encode()) >= NOVEL_SHARE * own
+
+
 def reads_like_words(candidate: str) -> bool:
     """Whether the candidate is mostly letters, in pairs that are common in words."""
     pairs = re.findall("(?=([a-z]{2}))", candidate.lower())
@@ -141,6 +155,6 @@ def _novel(text: str, known: list[Secret]) -> list[Secret]:
             if taken.find(b"x", start, end) >= 0 or reads_like_words(text[start:end]):
                 continue
             around = text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]
-            if novel_bytes(text[start:end].encode(), around.encode()) >= NOVEL_SHARE * (end - start):
+            if is_novel(text[start:end], around):
                 found.append(Secret("novel", start, end, start))
     return found
