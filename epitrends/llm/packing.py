@@ -11,6 +11,7 @@ their place by their rank among pieces of equal length.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,27 +29,36 @@ CACHED_WORDS = 1_000_000
 class WordEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit numbers, with the ids of recent words at hand.
 
-    It suits tokenizers that drop white space: their ids are those of the
-    white-space separated words one after the other.
+    It suits tokenizers that drop white space, whose ids are those of the
+    white-space separated words one after the other, and byte-level ones, which
+    join one space to the word after it.
     """
 
+    SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+    SPACED_WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, bytes] = {}
+        self.keeps_space = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
+        self.known: dict[bytes | str, bytes] = {}
+
+    def words(self, text: bytes) -> list[bytes] | list[str]:
+        return self.SPACED_WORDS.findall(text.decode()) if self.keeps_space else text.split()
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         for text in texts:
-            words = (text or b"").split()
+            words = self.words(text or b"")
             known = self.known
             new = [w for w in dict.fromkeys(words) if w not in known]
             if new:
                 if len(known) > CACHED_WORDS:
                     known.clear()
                     new = list(dict.fromkeys(words))
-                coded_words = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+                coded_words = self.tokenizer.encode_batch_fast(
+                    new if self.keeps_space else [w.decode() for w in new], add_special_tokens=False)
                 for word, coded in zip(new, coded_words):
                     known[word] = np.array(coded.ids, "<u4").tobytes()
             yield b"".join(map(known.__getitem__, words))
