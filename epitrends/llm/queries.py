@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitrends.llm import (neighbours, packing, pages, quality, secrets, sentencepieces, simhash, suffix_arrays,
-                           suffix_automata)
+from epitrends.llm import (mixing, neighbours, packing, pages, quality, ranking, secrets, sentencepieces, simhash,
+                           suffix_arrays, suffix_automata)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -94,3 +94,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, with its length in code points."""
     return pages.extract(read(spark, data_dir, "pages")) \
         .withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs the sources 5, 2 and 1 in turn."""
+    return mixing.taken_words(read(spark, data_dir, "documents"), weights=(5, 2, 1), most=3.0)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    return ranking.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=10)
