@@ -82,7 +82,11 @@ def targets(sizes: dict[Source, int], weights: Sequence[float], most: float = 3.
 
 def draw(spark: SparkSession, sizes: dict[Source, int], wanted: dict[Source, float],
          block: int = BLOCK_WORDS, shard: int = SHARD_SLOTS, seed: int = 0) -> DataFrame:
-    """``shard, slot, source, block``: which block each slot of the mix takes."""
+    """``shard, slot, source, block``: which block each slot of the mix takes.
+
+    The planner knows only how many shards there are and would broadcast the
+    slots; a hint has them joined by a shuffle.
+    """
     names = [s for s in sizes if sizes[s]]
     blocks = [-(-sizes[s] // block) for s in names]
     quotas = np.array([round(wanted[s] * n / sizes[s]) for s, n in zip(names, blocks)], np.int64)
@@ -99,7 +103,7 @@ def draw(spark: SparkSession, sizes: dict[Source, int], wanted: dict[Source, flo
                 [pa.array(np.full(len(slots), number)), pa.array(slots), sources, pa.array(np.concatenate(order))],
                 names=["shard", "slot", "source", "block"])
 
-    return spark.range(shards).mapInArrow(run, "shard long, slot long, source string, block long")
+    return spark.range(shards).mapInArrow(run, "shard long, slot long, source string, block long").hint("merge")
 
 
 def shard_counts(quotas: np.ndarray, number: int, shards: int, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +183,7 @@ def taken_words(docs: DataFrame, weights: Sequence[float], most: float = 3.0, bl
     spark, placed = docs.sparkSession, place(docs)
     sizes = source_sizes(placed)
     wanted = targets(sizes, weights, most)
-    draws = draw(spark, sizes, wanted, block, shard, seed).groupBy("source", "block").agg(F.count("slot").alias("times"))
+    draws = draw(spark, sizes, wanted, block, shard, seed).groupBy("source", "block").agg(F.count("slot").alias("times")).hint("merge")
     parts = pieces(placed, block)
     row = ["doc_id", "source", "size", "place"]
     met = parts.join(draws, _same(parts, draws, "source", "block"), "left") \
