@@ -27,7 +27,7 @@ from epitrends.llm.batches import map_rows, stored
 
 BLOCK_WORDS = 32
 SHARD_SLOTS = 4096
-ROWS_PER_PART = 10_000
+ROWS_PER_PART = 1_000
 WORD = r"[^\x20\x09-\x0D]+"
 Source = str | None
 
