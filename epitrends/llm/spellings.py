@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +26,17 @@ LEAST_LETTERS = 5  # shorter words may have no gram that a changed letter leaves
 COMMON = 20
 
 
-def variants(docs: DataFrame, least_count: int = 3, factor: int = 2) -> DataFrame:
+def variants(docs: DataFrame, least_count: int = 3, factor: int = 2, common: int = COMMON) -> DataFrame:
     """``word, n, form, form_n, n_near, root`` for every word of at least five letters and ``least_count`` uses.
 
     Words are runs of Latin letters in which only A-Z are lower-cased; a
-    missing text has none, and a repeated document counts again.  ``form`` is the most frequent near word
-    (the first in code-point order, if several are) when it has at least
-    ``factor`` times the uses; ``root`` is the last word that forms lead to.
+    missing text has none, and a repeated document counts again.  ``form`` is
+    the most frequent near word (the first in code-point order, if several are)
+    when it has at least ``factor`` times the uses; ``root`` is the last word
+    that forms lead to.  Grams grow while more than ``common`` words share them.
     """
     words = stored(word_counts(docs).where(F.col("n") >= least_count))
-    near = near_pairs(words.select("word"))
-    both = near.union(near.select("b", "a")).toDF("word", "other")
-    counted = both.join(words.select(F.col("word").alias("other"), F.col("n").alias("other_n")), "other") \
+    counted = near_pairs(words.select("word"), common).join(words.select(F.col("word").alias("other"), F.col("n").alias("other_n")), "other") \
         .groupBy("word").agg(F.count("other").alias("n_near"),
                              F.min(F.struct(F.negative("other_n").alias("less"), "other")).alias("best"))
     clear = F.negative("best.less") >= factor * F.col("n")
@@ -58,61 +58,72 @@ def word_counts(docs: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def near_pairs(words: DataFrame) -> DataFrame:
-    """``a, b``: distinct words that one inserted, deleted or replaced letter turns into each other."""
-    lists = gram_lists(words)
-    other = lists.withColumnsRenamed({"word": "b", "letters": "b_letters"})
-    return lists.withColumnRenamed("word", "a").join(other, ["gram", "side", "at"]) \
-        .where((F.col("a") < F.col("b")) & (F.abs(F.col("letters") - F.col("b_letters")) <= 1)) \
-        .where(F.levenshtein("a", "b", 1) == 1).select("a", "b").distinct()
+def near_pairs(words: DataFrame, common: int = COMMON) -> DataFrame:
+    """``word, other``: distinct words that one inserted, deleted or replaced letter turns into each other, both ways.
 
+    A changed letter leaves the grams before it at their distance from the
+    start and those after it at their distance from the end.  Words of equal
+    length are met by the first alone.
+    """
+    lists = gram_lists(words, common)
 
-def gram_lists(words: DataFrame) -> DataFrame:
-    """``word, letters, gram, side, at``: each word in the lists of its rarest grams.
+    def listed(name: str, shorter: Column) -> DataFrame:
+        """Each word under the keys that a near word has too; ``shorter`` is the length of the shorter of the two."""
+        keys = F.array(F.xxhash64(F.lit("same"), "gram", "start", "letters"),
+                       F.xxhash64(F.lit("start"), "gram", "start", shorter),
+                       F.xxhash64(F.lit("end"), "gram", F.col("letters") - F.col("start"), shorter))
+        return lists.select(F.struct("letters", "word").alias(name), F.explode(keys).alias("key"))
 
-    A changed letter leaves grams before it at their distance from the start
-    and those after it at their distance from the end, so there is a list for
-    each of the two places.
-    """
+    pairs = listed("a", F.col("letters")).join(listed("b", F.col("letters") - 1), "key").where("a < b") \
+        .select("a.word", F.col("b.word").alias("other"))
+    found = pairs.where(F.levenshtein("word", "other", 1) == 1).distinct()
+    back = F.struct(F.col("other").alias("word"), F.col("word").alias("other"))
+    return found.select(F.explode(F.array(F.struct("word", "other"), back)).alias("pair")).select("pair.*")
+
+
+def gram_lists(words: DataFrame, common: int) -> DataFrame:
+    """``word, letters, gram, start``: each word in the lists of its rarest grams, which are known by their hashes."""
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
-    grams = words.select("word", F.explode(F.array_distinct(_grams(marked))).alias("gram"))
-    counts = grams.groupBy("gram").agg(F.count("word").alias("uses"))
-    described = grams.join(counts, "gram").groupBy("word").agg(F.collect_list(F.struct("gram", "uses")).alias("grams"))
+    grams = words.select("word", F.explode(_grams(marked)).alias("gram")).select("word", "gram.*")
+    counts = grams.groupBy("gram").agg(F.count("place").alias("uses"))
+    described = grams.join(counts, "gram").groupBy("word").agg(F.collect_list(F.struct("place", "gram", "uses")).alias("grams"))
 
-    def rows(texts: list, found: list) -> Iterator[tuple]:
-        for word, grams in zip(texts, found):
-            for start, gram in rarest(word, {g["gram"]: g["uses"] for g in grams}):
-                yield word, len(word), gram, 0, start
-                yield word, len(word), gram, 1, len(word) - start
+    def rows(texts: list, places: list, grams: list, uses: list) -> Iterator[tuple]:
+        for word, *known in zip(texts, places, grams, uses):
+            place, gram, n = known
+            for start, found in rarest(len(word), dict(zip(place, zip(n, gram))), common):
+                yield word, len(word), found, start
 
-    return stored(map_rows(described, rows, "word string, letters int, gram string, side int, at int"))
+    return stored(map_rows(described.select("word", "grams.place", "grams.gram", "grams.uses"), rows,
+                           "word string, letters int, gram long, start int"))
 
 
 def _grams(marked: Column) -> Column:
-    """All grams of a marked word, of every length."""
-    starts = F.sequence(F.lit(1), F.length(marked) - SHORTEST + 1)
-    return F.flatten(F.transform(starts, lambda at: F.transform(
-        F.sequence(F.lit(SHORTEST), F.least(F.lit(LONGEST), F.length(marked) - at + 1)),
-        lambda n: F.substring(marked, at, n))))
+    """All grams of a marked word: ``gram``, its hash, and ``place``, its start and length in one number."""
+    starts = F.sequence(F.lit(0), F.length(marked) - SHORTEST)
+    return F.flatten(F.transform(starts, lambda start: F.transform(
+        F.sequence(F.lit(SHORTEST), F.least(F.lit(LONGEST), F.length(marked) - start)),
+        lambda n: F.struct(F.xxhash64(F.substring(marked, start + 1, n)).alias("gram"), (start * 8 + n).alias("place")))))
 
 
-def rarest(word: str, uses: dict[str, int]) -> list[tuple[int, str]]:
-    """Start and text of the grams in whose lists every near word can be met.
+def rarest(letters: int, grams: dict[int, tuple[int, int]], common: int) -> list[tuple[int, int]]:
+    """Start and hash of the grams in whose lists every near word can be met.
 
-    A gram's length depends on its own letters alone, so a changed letter
-    touches only the grams that hold it.  Grams equal to the last one wanted
-    are all returned.
+    ``grams`` has the uses and the hash by place.  How long a gram grows depends on its own
+    letters alone, so a changed letter touches only the grams that hold it.
+    Grams equal to the last one wanted are all returned.
     """
-    marked = f"^{word}$"
-    grams = []
-    for start in range(len(marked) - SHORTEST + 1):
-        end = start + SHORTEST
-        while end < min(start + LONGEST, len(marked)) and uses[marked[start:end]] > COMMON:
-            end += 1
-        grams.append((start, marked[start:end]))
-    touched = max(sum(start <= at < start + len(gram) for start, gram in grams) for at in range(1, len(marked) - 1))
-    order = sorted((uses[gram], gram) for _, gram in grams)
-    return [(start, gram) for start, gram in grams if (uses[gram], gram) <= order[touched]]
+    size = letters + 2
+    found, edges = [], [0] * (size + 1)
+    for start in range(size - SHORTEST + 1):
+        n, longest = SHORTEST, min(LONGEST, size - start)
+        while n < longest and grams[start * 8 + n][0] > common:
+            n += 1
+        found.append(grams[start * 8 + n])
+        edges[start] += 1
+        edges[start + n] -= 1
+    last = sorted(found)[max(list(accumulate(edges))[1:-2])]
+    return [(start, gram[1]) for start, gram in enumerate(found) if gram <= last]
 
 
 def roots(forms: DataFrame) -> DataFrame:

@@ -49,7 +49,6 @@ def test_equals_all_scores(spark, monkeypatch):
     docs += [(2000, None), (2001, ""), (2002, "-- _"), (None, docs[5][1]), (2003, "w1 " * 40_000)]
     items = [(i, text(rng.choice([1, 8, 40]))) for i in range(25)]
     items += [items[0], (100, None), (101, ""), (102, "unheard"), (103, "ÜNDER ünder àb ÀB W1 w1"), (None, "w2 w3")]
-    monkeypatch.setattr(ranking, "BUCKET", 16)
     monkeypatch.setattr(ranking, "CELLS", 20_000)
     found = ranking.search(spark.createDataFrame([(*d, 5, "x") for d in docs], DOCS).repartition(5),
                            spark.createDataFrame([(*i, 1) for i in items], "item_id long, text string, doc_id int"), k=10)

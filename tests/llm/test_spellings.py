@@ -42,8 +42,7 @@ def brute_force(texts):
 
 
 @pytest.mark.parametrize("common", [2, 20])
-def test_equals_a_comparison_of_all_words(spark, monkeypatch, common):
-    monkeypatch.setattr(spellings, "COMMON", common)
+def test_equals_a_comparison_of_all_words(spark, common):
     rng = random.Random(common)
     stems = ["".join(rng.choice("abé") for _ in range(rng.choice([5, 6, 9]))) for _ in range(60)]
     stems += ["aaaaa", "aaaaaa", "aaaaaaa", "ababab", "bababa", "Großer", "großes", "ñandu", "x" * 300, "x" * 299]
@@ -57,7 +56,7 @@ def test_equals_a_comparison_of_all_words(spark, monkeypatch, common):
         texts.append("-".join(words) if rng.random() < 0.5 else " 1".join(words))
     texts += texts[:20] + [None, "", "12 ß"]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], DOCS)
-    got = spellings.variants(docs).select("word", "n", "form", "form_n", "n_near", "root").collect()
+    got = spellings.variants(docs, common=common).select("word", "n", "form", "form_n", "n_near", "root").collect()
     expected = brute_force(texts)
     assert len(expected) > 100 and any(r[2] for r in expected)
     assert sorted(map(tuple, got), key=repr) == expected
