@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 SHORTEST, LONGEST = 2, 5
 LEAST_LETTERS = 5  # shorter words may have no gram that a changed letter leaves alone
 COMMON = 20
+DICTIONARY = 1 << 20
 
 
 def variants(docs: DataFrame, least_count: int = 3, factor: int = 2, common: int = COMMON) -> DataFrame:
@@ -69,57 +71,58 @@ def near_pairs(words: DataFrame, common: int = COMMON) -> DataFrame:
 
     def listed(name: str, shorter: Column) -> DataFrame:
         """Each word under the keys that a near word has too; ``shorter`` is the length of the shorter of the two."""
-        keys = F.array(F.xxhash64(F.lit("same"), "gram", "start", "letters"),
-                       F.xxhash64(F.lit("start"), "gram", "start", shorter),
-                       F.xxhash64(F.lit("end"), "gram", F.col("letters") - F.col("start"), shorter))
-        return lists.select(F.struct("letters", "word").alias(name), F.explode(keys).alias("key"))
-
-    pairs = listed("a", F.col("letters")).join(listed("b", F.col("letters") - 1), "key").where("a < b") \
-        .select("a.word", F.col("b.word").alias("other"))
-    found = pairs.where(F.levenshtein("word", "other", 1) == 1).distinct()
+        keys = F.array(F.hash(F.lit("same"), "gram", "start", "letters"),
+                       F.hash(F.lit("start"), "gram", "start", shorter),
+                       F.hash(F.lit("end"), "gram", F.col("letters") - F.col("start"), shorter))
+        return lists.select(F.col("word").alias(name), F.explode(keys).alias("key"))
+
+    a, b = F.length("word"), F.length("other")
+    found = listed("word", F.col("letters")).join(listed("other", F.col("letters") - 1), "key") \
+        .where((a < b) | (a == b) & (F.col("word") < F.col("other"))) \
+        .where(F.levenshtein("word", "other", 1) == 1).select("word", "other").distinct()
     back = F.struct(F.col("other").alias("word"), F.col("word").alias("other"))
     return found.select(F.explode(F.array(F.struct("word", "other"), back)).alias("pair")).select("pair.*")
 
 
 def gram_lists(words: DataFrame, common: int) -> DataFrame:
-    """``word, letters, gram, start``: each word in the lists of its rarest grams, which are known by their hashes."""
-    marked = F.concat(F.lit("^"), "word", F.lit("$"))
-    grams = words.select("word", F.explode(_grams(marked)).alias("gram")).select("word", "gram.*")
-    counts = grams.groupBy("gram").agg(F.count("place").alias("uses"))
-    described = grams.join(counts, "gram").groupBy("word").agg(F.collect_list(F.struct("place", "gram", "uses")).alias("grams"))
-
-    def rows(texts: list, places: list, grams: list, uses: list) -> Iterator[tuple]:
-        for word, *known in zip(texts, places, grams, uses):
-            place, gram, n = known
-            for start, found in rarest(len(word), dict(zip(place, zip(n, gram))), common):
-                yield word, len(word), found, start
+    """``word, letters, gram, start``: each word in the lists of its rarest grams.
 
-    return stored(map_rows(described.select("word", "grams.place", "grams.gram", "grams.uses"), rows,
-                           "word string, letters int, gram long, start int"))
+    The dictionary that says how many words share a gram is a table of fixed
+    size: grams that fall into one place of it are counted together, which
+    makes some grams longer than they need be.
+    """
+    marked = F.concat(F.lit("^"), "word", F.lit("$"))
+    slots = F.flatten(F.transform(F.sequence(F.lit(1), F.length(marked) - 1), lambda start: F.array(*(
+        F.pmod(F.hash(F.substring(marked, start, F.lit(n))), F.lit(DICTIONARY)) for n in range(SHORTEST, LONGEST)))))
+    described = words.select("word", slots.alias("slots"))
+    counts = described.select(F.explode("slots").alias("slot")).groupBy("slot").agg(F.count("slot").alias("uses")).toArrow()
+    dictionary = np.zeros(DICTIONARY, np.int64)
+    dictionary[counts["slot"].to_numpy()] = counts["uses"].to_numpy()
+    dictionary = np.minimum(dictionary, 2**31 - 1).astype(np.int32)
 
+    def rows(texts: list, slots: list) -> Iterator[tuple]:
+        for word, own in zip(texts, slots):
+            for start, gram in rarest(word, dictionary[own].tolist(), common):
+                yield word, len(word), gram, start
 
-def _grams(marked: Column) -> Column:
-    """All grams of a marked word: ``gram``, its hash, and ``place``, its start and length in one number."""
-    starts = F.sequence(F.lit(0), F.length(marked) - SHORTEST)
-    return F.flatten(F.transform(starts, lambda start: F.transform(
-        F.sequence(F.lit(SHORTEST), F.least(F.lit(LONGEST), F.length(marked) - start)),
-        lambda n: F.struct(F.xxhash64(F.substring(marked, start + 1, n)).alias("gram"), (start * 8 + n).alias("place")))))
+    return stored(map_rows(described, rows, "word string, letters int, gram string, start int"))
 
 
-def rarest(letters: int, grams: dict[int, tuple[int, int]], common: int) -> list[tuple[int, int]]:
-    """Start and hash of the grams in whose lists every near word can be met.
+def rarest(word: str, uses: list[int], common: int) -> list[tuple[int, str]]:
+    """Start and text of the grams in whose lists every near word can be met.
 
-    ``grams`` has the uses and the hash by place.  How long a gram grows depends on its own
-    letters alone, so a changed letter touches only the grams that hold it.
-    Grams equal to the last one wanted are all returned.
+    ``uses`` has the numbers of the grams of 2, 3 and 4 letters from each start
+    of the marked word; longer ones rank by their first four.  How long a gram
+    grows depends on its own letters alone, so a changed letter touches only
+    the grams that hold it.  Grams equal to the last one wanted are all returned.
     """
-    size = letters + 2
-    found, edges = [], [0] * (size + 1)
-    for start in range(size - SHORTEST + 1):
-        n, longest = SHORTEST, min(LONGEST, size - start)
-        while n < longest and grams[start * 8 + n][0] > common:
+    marked = f"^{word}$"
+    found, edges = [], [0] * (len(marked) + 1)
+    for start in range(len(word) + 1):
+        n, longest, own = SHORTEST, min(LONGEST, len(marked) - start), uses[3 * start:3 * start + 3]
+        while n < longest and own[n - SHORTEST] > common:
             n += 1
-        found.append(grams[start * 8 + n])
+        found.append((own[min(n - SHORTEST, 2)], marked[start:start + n]))
         edges[start] += 1
         edges[start + n] -= 1
     last = sorted(found)[max(list(accumulate(edges))[1:-2])]
