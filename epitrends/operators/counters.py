@@ -159,6 +159,21 @@ def nonnull_increments(
     )
 
 
+def peak_rises(df: DataFrame, measures: Sequence[str], time: str, partition_by: Sequence[str]) -> DataFrame:
+    """Replace each measure by how much it raises the partition's peak so far.
+
+    The rises up to any moment add up to the peak at that moment.  They are exact
+    decimals (eight places); a value that raises nothing gives NULL, so a peak
+    that nobody has reported yet stays NULL.
+    """
+    earlier = Window.partitionBy(*partition_by).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    exact = {m: F.col(m).cast("decimal(28,8)") for m in measures}
+    peaks = df.withColumns(exact).withColumns({f"_top_{m}": F.max(m).over(earlier) for m in measures})
+    rises = {m: F.col(m) - F.coalesce(f"_top_{m}", F.lit(0)) for m in measures}
+    raised = {m: F.when(F.col(f"_top_{m}").isNull() | (rises[m] > 0), rises[m]).cast("decimal(28,8)") for m in measures}
+    return peaks.withColumns(raised).drop(*[f"_top_{m}" for m in measures])
+
+
 def previous_nonnull(df: DataFrame, measure: str, time: str, partition_by: Sequence[str], out: str) -> DataFrame:
     """Add ``out``: the partition's last non-NULL ``measure`` before this row."""
     w = (

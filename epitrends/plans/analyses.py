@@ -37,6 +37,7 @@ from epitrends.functions import (
 from epitrends.operators.counters import (
     floor_measures,
     increments,
+    join_null_safe,
     previous_in_value_order,
     ratio_of_peaks,
     rollup_sum,
@@ -168,6 +169,25 @@ def top_series_by_cases(obs: DataFrame, k: int | None = 1) -> DataFrame:
     return ranked.select("country", F.col("confirmed").alias("max_confirmed"))
 
 
+def country_situation(obs: DataFrame, parts: dict[str, DataFrame]) -> DataFrame:
+    """One row per country of ``obs``, NULL included, joined from five results given by name.
+
+    A column is NULL where its result has no row or no value for the country.
+    """
+    columns = {
+        "country_latest_cases": {"cases": "cases"},
+        "deaths_by_country": {"deaths": "deaths"},
+        "cfr_by_country": {"cfr": "cfr"},
+        "active_cases_by_country": {"active": "active"},
+        "country_peak_day": {DATE: "peak_day", "new_cases": "peak_new_cases"},
+    }
+    report = obs.select("country").distinct()
+    for name, names in columns.items():
+        part = parts[name].select("country", *[F.col(c).alias(alias) for c, alias in names.items()])
+        report = join_null_safe(report, part, ["country"], "left")
+    return report
+
+
 # --------------------------------------------------------------------------
 # Monthly
 

@@ -22,6 +22,9 @@ from epitrends.plans import dashboard as D
 from epitrends.plans import exports as E
 from epitrends.plans import growth as G
 from epitrends.plans import models as M
+from epitrends.plans import places as P
+from epitrends.plans import published as R
+from epitrends.plans import series_fits as F
 from epitrends.plans import storage as S
 from epitrends.plans import quality as Q
 from epitrends.plans import trends as T
@@ -33,6 +36,7 @@ from epitrends.sources.tables import (
     read_observations,
     read_table,
     run_folder,
+    temp_view,
     work_dir,
     write_table,
 )
@@ -188,6 +192,39 @@ def dashboard_from_exports(spark: SparkSession, data_dir: str, folder: str | Non
     return D.all_panels(lambda name: read_report(spark, folder, name))
 
 
+def monthly_cfr_as_published(spark: SparkSession, data_dir: str, folder: str | None = None, show: bool = True) -> DataFrame:
+    """The monthly report as it stood after every load day, stored so that a filter on the report date reads little."""
+    reports = R.monthly_cfr_as_published(_obs(spark, data_dir)).repartitionByRange("report_date").sortWithinPartitions("report_date", "month")
+    stored = write_table(reports, folder or run_folder(spark, "published_reports"))
+    if show:
+        stored.show(truncate=False)
+    return stored
+
+
+SITUATION = {
+    "country_latest_cases": lambda obs: A.country_latest_cases(obs, k=None),
+    "deaths_by_country": A.deaths_by_country,
+    "cfr_by_country": A.cfr_by_country,
+    "active_cases_by_country": T.active_cases_by_country,
+    "country_peak_day": T.country_peak_day,
+}
+
+
+def country_situation_report(spark: SparkSession, data_dir: str, show: bool = True, table: str = OBSERVATION_TABLE) -> DataFrame:
+    """Cases, deaths, fatality ratio, active cases and worst day of every country.
+
+    Loads the observation table first.  The five results that the report joins
+    stay as temporary views under their own names, computed once.
+    """
+    loaded = declare_and_load(spark, read_observations(spark, data_dir), table)
+    folder = run_folder(spark, "situation")
+    parts = {name: temp_view(write_table(analysis(loaded), f"{folder}/{name}"), name) for name, analysis in SITUATION.items()}
+    report = A.country_situation(loaded, parts)
+    if show:
+        report.show(truncate=False)
+    return report
+
+
 # --------------------------------------------------------------------------
 # Analyses over the delivered observations
 
@@ -401,10 +438,30 @@ def province_share_of_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.province_share_of_country(_obs(spark, data_dir))
 
 
+def nowcast_world_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World totals as first reported, as estimated then, and as they became."""
+    return R.nowcast_world_totals(_obs(spark, data_dir))
+
+
+def country_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady growth per country."""
+    return F.country_trend_changes(_obs(spark, data_dir))
+
+
+def repaired_series_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative cases and deaths beside the nearest ones that never fall."""
+    return F.repaired_series_counters(_obs(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # Data quality
 
 
+def misspelt_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places whose names are one or two letters apart."""
+    return P.misspelt_place_names(_obs(spark, data_dir))
+
+
 def series_day_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published versions of every series' day with their validity."""
     return Q.series_day_history(_obs(spark, data_dir))
@@ -589,12 +646,10 @@ def merge_corrections(spark: SparkSession, data_dir: str, folder: str | None = N
     return S.merge_corrections(_obs(spark, data_dir), folder or run_folder(spark, "merged_observations"))
 
 
-def incremental_load_restart(
-    spark: SparkSession, data_dir: str, batches_per_commit: int = 62, folder: str | None = None
-) -> DataFrame:
-    """Maintain world daily totals from ingest-day batches with saved progress; return the totals."""
+def incremental_load_restart(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Maintain world daily totals from ingest-day batches, progress saved after each; return the totals."""
     return S.incremental_world_daily_totals(
-        _obs(spark, data_dir), folder or run_folder(spark, "incremental_world_daily"), batches_per_commit
+        _obs(spark, data_dir), folder or run_folder(spark, "incremental_world_daily")
     )
 
 

@@ -1,28 +1,28 @@
 """Stored tables: de-duplicated series-days, keyed upserts and restartable incremental loads.
 
-Without a transactional table format, updates are applied per month
-partition: the rows of the affected months are merged with the updates and
-those partitions alone are replaced (dynamic partition overwrite).  Every
-merge used here is idempotent -- MAX of measures, or "latest load wins" --
-so re-applying a batch after a failure or a restart never double counts.
-Before a partition is overwritten the merged rows are checkpointed to the
-shared checkpoint directory, which cuts the lineage to the files being
-replaced.
+Updates are applied per month: the rows of the affected months are merged with
+the updates into new folders, which one write makes part of the table
+(``epitrends.sources.snapshots``).  A run that stops at any point leaves the
+table as it was.  Every merge used here is idempotent -- MAX of measures, or
+"latest load wins" -- so re-applying a batch after a failure or a restart never
+double counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timedelta, timezone
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epitrends.functions import iso_month
+from epitrends.operators.counters import join_null_safe
 from epitrends.plans.quality import utc_date
-from epitrends.sources.tables import ensure_database, table_location, work_dir
+from epitrends.sources.snapshots import new_folder, publish, read_parts, read_version
+from epitrends.sources.tables import ensure_database, table_location
 
 DATE = "observation_date"
 SERIES_DAY = ["country", "province", DATE]
@@ -65,7 +65,8 @@ def write_series_days(obs: DataFrame, path: str) -> DataFrame:
     Month filters on the stored table read only their partitions.
     """
     _with_partition(dedupe_series_days(obs)).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-    return read_partitioned(obs.sparkSession, path, SERIES_DAY_SCHEMA)
+    full = T.StructType(SERIES_DAY_SCHEMA.fields + [T.StructField(PARTITION, T.StringType())])
+    return obs.sparkSession.read.schema(full).parquet(path).drop(PARTITION)
 
 
 def latest_row_wins(rows: DataFrame, keys: Sequence[str] = SERIES_DAY) -> DataFrame:
@@ -90,14 +91,6 @@ def max_merge(rows: DataFrame, keys: Sequence[str] = SERIES_DAY, measures: Seque
     return rows.groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The Parquet table at ``path`` with ``schema``, or None before its first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _with_partition(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, iso_month(DATE))
 
@@ -115,56 +108,39 @@ def upsert_partitions(
 ) -> list:
     """Merge ``updates`` into the month-partitioned table at ``path``.
 
-    Only the months present in ``updates`` are read and rewritten (pass
+    Only the months present in ``updates`` are read and written anew (pass
     ``months`` when the caller already knows them).  ``merge`` turns the
     union of current and new rows into one row per key and must be
     idempotent.  Returns the affected month labels.
     """
-    spark = updates.sparkSession
-    work_dir(spark)
-    updates = _with_partition(updates)
     if months is None:
-        months = [r[0] for r in updates.select(PARTITION).distinct().collect()]
-    if not months:
-        return []
-    schema = updates.schema
-    current = read_if_exists(spark, path, schema)
-    if current is not None:
-        combined = current.where(_months_filter(months)).unionByName(updates)
-    else:
-        combined = updates
-    merged = _with_partition(merge(combined.drop(PARTITION))).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+        months = touched_months(updates)
+    if months:
+        current = read_partitioned(updates.sparkSession, path, updates.schema, months)
+        replace_months(merge(current.unionByName(updates)), path, months)
     return months
 
 
-def _months_filter(months: list) -> F.Column:
-    known = [m for m in months if m is not None]
-    cond = F.col(PARTITION).isin(known) if known else F.lit(False)
-    if None in months:
-        cond = cond | F.col(PARTITION).isNull()
-    return cond
+def replace_months(rows: DataFrame, path: str, months: list) -> None:
+    """Make ``rows`` the contents of ``months``, each of which they must hold, in the table at ``path``."""
+    spark, folder = rows.sparkSession, new_folder(path)
+    _with_partition(rows).write.partitionBy(PARTITION).parquet(folder)
+    publish(spark, path, read_version(spark, path) | {_part(m): f"{folder}/{_part(m)}" for m in months})
+
+
+def _part(month: str | None) -> str:
+    """Spark's folder name for the rows of a month."""
+    return f"{PARTITION}={month or '__HIVE_DEFAULT_PARTITION__'}"
 
 
 def read_partitioned(
     spark: SparkSession, path: str, schema: T.StructType, months: list | None = None
 ) -> DataFrame:
-    """Read a month-partitioned table written by ``upsert_partitions`` (without the partition column).
+    """Read a table written by ``upsert_partitions``, empty before the first write.
 
-    With ``months``, only those partitions are listed and read.
+    With ``months``, only those are listed and read.
     """
-    full = T.StructType(schema.fields + [T.StructField(PARTITION, T.StringType())])
-    df = read_if_exists(spark, path, full)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    if months is not None:
-        df = df.where(_months_filter(months))
-    return df.drop(PARTITION)
+    return read_parts(spark, path, schema, None if months is None else [_part(m) for m in months])
 
 
 def save_series_days_bucketed(obs: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
@@ -247,70 +223,93 @@ def world_daily_from_peaks(peaks: DataFrame) -> DataFrame:
 def refresh_world_daily(spark: SparkSession, state: str, output: str, months: list) -> None:
     """Recompute the world daily totals of ``months`` from the peak table and replace them in ``output``."""
     peaks = read_partitioned(spark, state, PEAK_SCHEMA, months)
-    totals = _with_partition(world_daily_from_peaks(peaks))
-    (
-        totals.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(output)
-    )
-
-
-def _loaded_between(first: date, last: date) -> F.Column:
-    """ingested_at within the UTC days first..last, as a range the Parquet reader can use."""
-    lo = datetime.combine(first, time.min, tzinfo=timezone.utc)
-    hi = datetime.combine(last + timedelta(days=1), time.min, tzinfo=timezone.utc)
-    return (F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") < F.lit(hi))
+    replace_months(world_daily_from_peaks(peaks), output, months)
 
 
 TOTALS_SCHEMA = T.StructType([T.StructField(DATE, T.DateType()), T.StructField("cum_cases", T.LongType())])
-PROGRESS_SCHEMA = T.StructType([T.StructField("batch", T.DateType())])
+EXACT = "decimal(28,8)"
+MOST_RUNS = 30
 
 
-def incremental_world_daily_totals(
-    observations: DataFrame,
-    state_dir: str,
-    batches_per_commit: int = 1,
-    stop_after_commits: int | None = None,
-) -> DataFrame:
-    """Maintain world daily totals from daily ingest batches with saved progress.
+def incremental_world_daily_totals(observations: DataFrame, state_dir: str, stop_after: int | None = None) -> DataFrame:
+    """Maintain world daily totals from daily ingest batches, with progress saved after each.
 
     A batch is the rows loaded on one UTC date (of ``ingested_at``); batches
-    are applied in date order.  Each commit folds ``batches_per_commit``
-    consecutive batches into the series-day peak table, recomputes the
-    affected months of the totals table and then records the batches as done.
-    A run stopped at any point resumes after the last recorded batch; a
-    batch applied twice (stopped after its merge, before its record) changes
-    nothing, because the merge is a MAX.  ``stop_after_commits`` stops early,
-    as an interrupted run would.  Rows without a load time belong to no
-    batch.  Returns the totals table.
+    are applied in date order.  A run works out for all waiting batches at once
+    what each adds to the totals, and stores this beside the earlier results.
+    Then it enters them one after the other as done, which is all it takes to
+    make a batch count.  A run stopped at any point resumes after the last
+    batch entered.  ``stop_after`` stops after so many batches, as an
+    interrupted run would.  Rows without a load time belong to no batch.
+    Returns the totals over all batches done.
     """
     spark = observations.sparkSession
-    state, output, progress = (f"{state_dir}/{n}" for n in ("series_days", "world_daily", "progress"))
+    entered = read_version(spark, state_dir)
+    if len(entered) > MOST_RUNS:
+        entered = _one_run(spark, state_dir, entered)
     batch = utc_date("ingested_at")
-    done = read_if_exists(spark, progress, PROGRESS_SCHEMA)
-    # Which observation months each pending batch touches: one small
-    # aggregate (at most batches x months rows), so commits need no extra pass.
-    plan = (
-        observations.where(F.col("ingested_at").isNotNull())
-        .select(batch.alias("batch"), iso_month(DATE).alias(PARTITION))
-        .distinct()
-    )
-    if done is not None:
-        plan = plan.join(done, "batch", "left_anti")
-    touched: dict = {}
-    for row in plan.collect():
-        touched.setdefault(row["batch"], set()).add(row[PARTITION])
-    batches = sorted(touched)
-    commits = 0
-    for start in range(0, len(batches), max(1, batches_per_commit)):
-        if stop_after_commits is not None and commits >= stop_after_commits:
+    waiting = observations.where(F.col("ingested_at").isNotNull())
+    if entered:
+        last = date.fromisoformat(max(entered.values()))
+        waiting = waiting.where(F.col("ingested_at") >= F.lit(datetime.combine(last + timedelta(1), time.min, timezone.utc)))
+    new = waiting.groupBy(batch.alias("batch"), *SERIES_DAY).agg(F.max("confirmed").cast(EXACT).alias("peak"))
+    run = new_folder(state_dir)
+    _raised(_rows_of(spark, entered, "peaks"), new).write.parquet(f"{run}/peaks")
+    peaks = spark.read.schema(PEAKS_BY_BATCH).parquet(f"{run}/peaks")
+    _changes(peaks).write.parquet(f"{run}/changes")
+    number = None
+    for done, row in enumerate(peaks.select("batch").distinct().orderBy("batch").collect()):
+        if stop_after is not None and done >= stop_after:
             break
-        chunk = batches[start : start + max(1, batches_per_commit)]
-        months = sorted(set().union(*(touched[d] for d in chunk)), key=lambda m: (m is None, m or ""))
-        rows = observations.where(_loaded_between(chunk[0], chunk[-1]) & batch.isin(chunk))
-        merge_series_day_peaks(rows, state, months)
-        refresh_world_daily(spark, state, output, months)
-        spark.createDataFrame([(d,) for d in chunk], PROGRESS_SCHEMA).write.mode("append").parquet(progress)
-        commits += 1
-    return read_partitioned(spark, output, TOTALS_SCHEMA)
+        entered = entered | {run: row["batch"].isoformat()}
+        number = publish(spark, state_dir, entered, None if number is None else number + 1)
+    return read_incremental_totals(spark, state_dir)
+
+
+PEAKS_BY_BATCH = f"batch date, country string, province string, {DATE} date, peak {EXACT}, added {EXACT}"
+CHANGES_BY_BATCH = f"batch date, {DATE} date, added {EXACT}"
+
+
+def read_incremental_totals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """World daily totals over the batches that ``incremental_world_daily_totals`` has entered as done."""
+    changes = _rows_of(spark, read_version(spark, state_dir), "changes")
+    return changes.groupBy(DATE).agg(F.floor(F.sum("added")).cast("long").alias("cum_cases"))
+
+
+def _rows_of(spark: SparkSession, entered: dict[str, str], table: str) -> DataFrame:
+    """Rows of the batches that each run has entered as done."""
+    schema = PEAKS_BY_BATCH if table == "peaks" else CHANGES_BY_BATCH
+    parts = [spark.read.schema(schema).parquet(f"{run}/{table}").where(F.col("batch") <= F.lit(last).cast("date"))
+             for run, last in entered.items()]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+def _raised(before: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of ``new`` that raise a series-day's peak or are its first, with the rise as ``added``.
+
+    A window holds the batches that deliver one day of one series.
+    """
+    known = join_null_safe(before, new.select(*SERIES_DAY).distinct(), SERIES_DAY, "left_semi") \
+        .groupBy(*SERIES_DAY).agg(F.max("peak").alias("peak")).withColumn("batch", F.lit(None).cast("date"))
+    earlier = Window.partitionBy(*SERIES_DAY).orderBy(F.asc_nulls_first("batch")).rowsBetween(Window.unboundedPreceding, -1)
+    top, first = F.max("peak").over(earlier), F.count(F.lit(1)).over(earlier) == 0
+    rise = F.col("peak") - F.coalesce("top", F.lit(0))
+    return known.unionByName(new).withColumns({"top": top, "first": first}) \
+        .where(F.col("batch").isNotNull() & (F.col("first") | F.col("peak").isNotNull() & (F.col("top").isNull() | (rise > 0)))) \
+        .select("batch", *SERIES_DAY, "peak", rise.cast(EXACT).alias("added"))
+
+
+def _changes(peaks: DataFrame) -> DataFrame:
+    return peaks.groupBy("batch", DATE).agg(F.sum("added").cast(EXACT).alias("added"))
+
+
+def _one_run(spark: SparkSession, state_dir: str, entered: dict[str, str]) -> dict[str, str]:
+    """Store what all runs have entered as one run, so that their number stays small."""
+    run, last = new_folder(state_dir), max(entered.values())
+    day = F.lit(last).cast("date").alias("batch")
+    _rows_of(spark, entered, "peaks").groupBy(*SERIES_DAY).agg(F.max("peak").alias("peak"), F.sum("added").cast(EXACT).alias("added")) \
+        .select(day, "*").write.parquet(f"{run}/peaks")
+    _rows_of(spark, entered, "changes").groupBy(DATE).agg(F.sum("added").cast(EXACT).alias("added")) \
+        .select(day, "*").write.parquet(f"{run}/changes")
+    publish(spark, state_dir, {run: last})
+    return {run: last}

@@ -43,6 +43,12 @@ def read_table_if_exists(spark: SparkSession, data_dir: str, name: str) -> DataF
         return None
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any file system that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered observations (eight observation columns plus source_file, ingested_at).
 

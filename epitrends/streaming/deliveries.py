@@ -2,8 +2,8 @@
 
 Deliveries land as Parquet files (ten delivery columns) in a folder; the file
 source picks them up in arrival order, a bounded number per micro-batch.
-Each job applies a micro-batch with ``foreachBatch`` to month-partitioned
-tables using idempotent merges (MAX of measures, or latest load wins), so:
+Each job applies a micro-batch with ``foreachBatch`` to snapshot tables in
+monthly parts, using idempotent merges (MAX of measures, or latest load wins), so:
 
 * late rows are never discarded -- they update their own day's partition;
 * a restart re-reads from the stream checkpoint, and a micro-batch replayed
@@ -34,13 +34,14 @@ from epitrends.plans.storage import (
     TOTALS_SCHEMA,
     latest_row_wins,
     merge_series_day_peaks,
-    read_if_exists,
     read_partitioned,
     refresh_world_daily,
     touched_months,
     upsert_partitions,
 )
 from epitrends.schema import DELIVERY_SCHEMA
+from epitrends.sources.snapshots import read_parts, replace_table
+from epitrends.sources.tables import path_exists
 
 DATE = "observation_date"
 SERIES = ["country", "province"]
@@ -141,9 +142,7 @@ def country_latest_cases_stream(stream: DataFrame, out_dir: str, every: str | No
     folded into it by MAX, rows older than the newest date are dropped, and
     the per-country table is rewritten from it.  A late row for an older
     date therefore cannot move the latest date back, and a second row for
-    the latest date counts through the series MAX.  The state has two
-    folders, written in turn: a micro-batch reads the one of the batch before
-    and replaces the other, so a failure mid-write leaves its input intact.
+    the latest date counts through the series MAX.
     """
     state, output = f"{out_dir}/latest_rows", f"{out_dir}/country_latest"
 
@@ -152,29 +151,25 @@ def country_latest_cases_stream(stream: DataFrame, out_dir: str, every: str | No
         rows = batch.where(F.col(DATE).isNotNull() & F.col("country").isNotNull()).select(
             *[f.name for f in LATEST_ROWS_SCHEMA.fields]
         )
-        current = read_if_exists(spark, f"{state}/{(batch_id - 1) % 2}", LATEST_ROWS_SCHEMA)
-        combined = rows if current is None else current.unionByName(rows)
-        peaks = combined.groupBy(*SERIES, DATE).agg(F.max("confirmed").alias("confirmed"))
+        peaks = read_parts(spark, state, LATEST_ROWS_SCHEMA).unionByName(rows).groupBy(*SERIES, DATE).agg(F.max("confirmed").alias("confirmed"))
         newest = peaks.groupBy("country").agg(F.max(DATE).alias("_newest"))
         kept = (
             peaks.join(newest, "country")
             .where(F.col(DATE) == F.col("_newest"))
             .select(*[f.name for f in LATEST_ROWS_SCHEMA.fields])
-            .checkpoint(eager=True)
         )
-        kept.write.mode("overwrite").parquet(f"{state}/{batch_id % 2}")
-        per_country = kept.groupBy("country", F.col(DATE).alias("latest_date")).agg(
+        replace_table(kept, state)
+        per_country = read_parts(spark, state, LATEST_ROWS_SCHEMA).groupBy("country", F.col(DATE).alias("latest_date")).agg(
             F.sum(F.floor("confirmed")).alias("cases")
         )
-        per_country.write.mode("overwrite").parquet(output)
+        replace_table(per_country, output)
 
     return _start(stream, apply, f"{out_dir}/_checkpoint", "country_latest_cases", every)
 
 
 def read_country_latest_cases(spark: SparkSession, out_dir: str) -> DataFrame:
     """The per-country table maintained by ``country_latest_cases_stream``."""
-    df = read_if_exists(spark, f"{out_dir}/country_latest", LATEST_SCHEMA)
-    return df if df is not None else spark.createDataFrame([], LATEST_SCHEMA)
+    return read_parts(spark, f"{out_dir}/country_latest", LATEST_SCHEMA)
 
 
 # --------------------------------------------------------------------------
@@ -221,8 +216,9 @@ def late_rows_stream(
 def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The late rows set aside by ``late_rows_stream``."""
     full = T.StructType(LATE_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-    df = read_if_exists(spark, f"{out_dir}/late_rows", full)
-    return df.drop("batch") if df is not None else spark.createDataFrame([], LATE_SCHEMA)
+    if not path_exists(spark, f"{out_dir}/late_rows"):
+        return spark.createDataFrame([], LATE_SCHEMA)
+    return spark.read.schema(full).parquet(f"{out_dir}/late_rows").drop("batch")
 
 
 # --------------------------------------------------------------------------

@@ -37,7 +37,11 @@ CHECKED_OTHERWISE = {
     "country_growth_rate",
     "country_reporting_lag",
     "country_logistic_fit",
+    "country_trend_changes",
     "dashboard_from_exports",
+    "misspelt_place_names",
+    "nowcast_world_totals",
+    "repaired_series_counters",
     "trajectory_clusters",
     "forecast_country_new_cases",
 }

@@ -15,6 +15,7 @@ from epitrends.plans.exports import REPORT_PRODUCERS, export_reports
 from epitrends.plans.quality import utc_date
 from epitrends.schema import DELIVERY_SCHEMA
 from epitrends.sources.reports import read_report_csv
+from epitrends.sources.snapshots import read_version, unused_folders
 from epitrends.sources.tables import declare_and_load, write_observations_by_month
 
 from table_helpers import as_rows, data_dir
@@ -102,29 +103,76 @@ def test_merge_corrections_latest_wins_and_is_idempotent(spark):
     assert as_rows(S.read_partitioned(spark, stepwise, S.MERGED_SCHEMA).collect()) == once
 
 
+def test_a_merge_that_stops_at_any_step_loses_nothing(spark, monkeypatch):
+    deliveries = _deliveries(spark)
+    first, second = (deliveries.where(F.month("ingested_at") == 5).where(F.dayofmonth("ingested_at") == d) for d in (2, 9))
+    target = os.path.join(fresh("merge-stops"), "t")
+    before = as_rows(S.merge_corrections(first, target).collect())
+
+    class Stopped(Exception):
+        pass
+
+    def stop(*args, **kwargs):
+        raise Stopped
+
+    for step in ("publish", "latest_row_wins", "new_folder"):
+        with monkeypatch.context() as patched, pytest.raises(Stopped):
+            patched.setattr(S, step, stop)
+            S.merge_corrections(second, target)
+        assert as_rows(S.read_partitioned(spark, target, S.MERGED_SCHEMA).collect()) == before
+    reader = S.read_partitioned(spark, target, S.MERGED_SCHEMA)
+    merged = as_rows(S.merge_corrections(second, target).collect())
+    whole = os.path.join(fresh("merge-whole"), "t")
+    assert merged == as_rows(S.merge_corrections(deliveries, whole).collect())
+    assert as_rows(reader.collect()) == before  # who began to read earlier isn't disturbed
+    assert len(unused_folders(spark, target)) == 2  # the first merge's, and that of the merge stopped before its last step
+
+
+def test_a_damaged_table_is_not_taken_for_a_new_one(spark):
+    target = os.path.join(fresh("damaged"), "t")
+    S.merge_corrections(_deliveries(spark), target)
+    for name in os.listdir(f"{target}/_versions"):
+        if name.isdigit():
+            with open(f"{target}/_versions/{name}", "w") as f:
+                f.write("{")
+    with pytest.raises(Exception):
+        S.merge_corrections(_deliveries(spark), target)
+
+
 def test_incremental_load_resumes_after_a_stop(spark):
     obs = spark.read.parquet(os.path.join(data_dir("sf0.001"), "observations.parquet"))
     expected = as_rows(A.world_daily_totals(obs).collect())
     state = fresh("incremental")
-    partial = S.incremental_world_daily_totals(obs, state, batches_per_commit=60, stop_after_commits=2)
+    partial = S.incremental_world_daily_totals(obs, state, stop_after=200)
     assert as_rows(partial.collect()) != expected
-    done_before = spark.read.parquet(f"{state}/progress").count()
-    assert done_before == 120
-    resumed = S.incremental_world_daily_totals(obs, state, batches_per_commit=60)
+    days = sorted(r[0] for r in obs.select(utc_date("ingested_at")).distinct().collect())
+    assert list(read_version(spark, state).values()) == [days[199].isoformat()]
+    resumed = S.incremental_world_daily_totals(obs, state)
     assert as_rows(resumed.collect()) == expected
-    batches = obs.select(utc_date("ingested_at")).distinct().count()
-    assert spark.read.parquet(f"{state}/progress").count() == batches
+    assert max(read_version(spark, state).values()) == days[-1].isoformat()
+
+
+def test_incremental_totals_are_right_after_every_batch(spark, monkeypatch):
+    monkeypatch.setattr(S, "MOST_RUNS", 1)
+    obs = golden(spark, with_header=True)
+    state = fresh("incremental-steps")
+    days = sorted(r[0] for r in obs.select(utc_date("ingested_at")).distinct().collect())
+    assert len(days) > 3
+    for day in days:
+        got = as_rows(S.incremental_world_daily_totals(obs, state, stop_after=1).collect())
+        assert got == as_rows(A.world_daily_totals(obs.where(utc_date("ingested_at") <= F.lit(day))).collect())
+    assert len(read_version(spark, state)) <= 2
+    assert as_rows(S.incremental_world_daily_totals(obs, state).collect()) == got
 
 
-def test_incremental_load_replayed_batch_does_not_double_count(spark):
+def test_a_batch_merged_again_does_not_double_count(spark):
     obs = golden(spark)
-    state = fresh("incremental-replay")
-    first = as_rows(S.incremental_world_daily_totals(obs, state).collect())
-    # A batch merged again after a crash, before its progress was recorded:
-    S.merge_series_day_peaks(obs.where(F.col("sno") <= 8), f"{state}/series_days")
-    S.refresh_world_daily(spark, f"{state}/series_days", f"{state}/world_daily", ["2020-09"])
-    again = as_rows(S.read_partitioned(spark, f"{state}/world_daily", S.TOTALS_SCHEMA).collect())
-    assert again == first == as_rows(A.world_daily_totals(obs).collect())
+    state = fresh("replay")
+    for rows in (obs, obs.where(F.col("sno") <= 8)):
+        months = S.merge_series_day_peaks(rows, f"{state}/series_days")
+        S.refresh_world_daily(spark, f"{state}/series_days", f"{state}/world_daily", months)
+    got = as_rows(S.read_partitioned(spark, f"{state}/world_daily", S.TOTALS_SCHEMA).collect())
+    assert got == as_rows(A.world_daily_totals(obs).collect())
 
 
 def test_dashboard_reads_exported_reports(spark):
