@@ -91,13 +91,13 @@ def max_merge(rows: DataFrame, keys: Sequence[str] = SERIES_DAY, measures: Seque
     return rows.groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
 
 
-def _with_partition(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION, iso_month(DATE))
+def _with_partition(df: DataFrame, date: str = DATE) -> DataFrame:
+    return df.withColumn(PARTITION, iso_month(date))
 
 
-def touched_months(rows: DataFrame) -> list:
+def touched_months(rows: DataFrame, date: str = DATE) -> list:
     """The months of ``rows``, read from the dates alone (call it on rows before they are grouped)."""
-    return [r[0] for r in rows.select(iso_month(DATE)).distinct().collect()]
+    return [r[0] for r in rows.select(iso_month(date)).distinct().collect()]
 
 
 def upsert_partitions(
@@ -105,8 +105,9 @@ def upsert_partitions(
     path: str,
     merge: Callable[[DataFrame], DataFrame],
     months: list | None = None,
+    date: str = DATE,
 ) -> list:
-    """Merge ``updates`` into the month-partitioned table at ``path``.
+    """Merge ``updates`` into the table at ``path``, which has a part for each month of ``date``.
 
     Only the months present in ``updates`` are read and written anew (pass
     ``months`` when the caller already knows them).  ``merge`` turns the
@@ -114,17 +115,17 @@ def upsert_partitions(
     idempotent.  Returns the affected month labels.
     """
     if months is None:
-        months = touched_months(updates)
+        months = touched_months(updates, date)
     if months:
         current = read_partitioned(updates.sparkSession, path, updates.schema, months)
-        replace_months(merge(current.unionByName(updates)), path, months)
+        replace_months(merge(current.unionByName(updates)), path, months, date)
     return months
 
 
-def replace_months(rows: DataFrame, path: str, months: list) -> None:
+def replace_months(rows: DataFrame, path: str, months: list, date: str = DATE) -> None:
     """Make ``rows`` the contents of ``months``, each of which they must hold, in the table at ``path``."""
     spark, folder = rows.sparkSession, new_folder(path)
-    _with_partition(rows).write.partitionBy(PARTITION).parquet(folder)
+    _with_partition(rows, date).write.partitionBy(PARTITION).parquet(folder)
     publish(spark, path, read_version(spark, path) | {_part(m): f"{folder}/{_part(m)}" for m in months})
 
 

@@ -301,3 +301,68 @@ def merge_corrections_stream(stream: DataFrame, out_dir: str, every: str | None
 def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
     """The keyed table maintained by ``merge_corrections_stream``."""
     return read_partitioned(spark, f"{out_dir}/merged", MERGED_SCHEMA)
+
+
+# --------------------------------------------------------------------------
+# Silent series
+
+LAST_LOADS_SCHEMA = T.StructType(
+    [
+        T.StructField("country", T.StringType()),
+        T.StructField("province", T.StringType()),
+        T.StructField("last_load", T.DateType()),
+    ]
+)
+SILENCE_SCHEMA = T.StructType(
+    [
+        T.StructField("country", T.StringType()),
+        T.StructField("province", T.StringType()),
+        T.StructField("silent_since", T.DateType()),
+        T.StructField("alert_date", T.DateType()),
+        T.StructField("resumed_on", T.DateType()),
+    ]
+)
+
+
+def silent_series_stream(
+    stream: DataFrame, out_dir: str, most_days: int = 7, every: str | None = None
+) -> StreamingQuery:
+    """Raise one alert when a series delivers nothing for more than ``most_days`` days; note when it resumes.
+
+    The clock is the newest load day seen, of any series, so an alert needs no
+    delivery of the series itself.  The state is each series' last load day.
+    Deliveries must arrive in the order of their load days.  A silence is
+    keyed by the series and the day before it, and is stored before the state
+    moves on, so a replay after a restart raises nothing twice and misses
+    nothing.  Tables under ``out_dir``: ``last_loads`` (one version
+    per micro-batch), ``silences`` and ``_checkpoint``.
+    """
+    state, output = f"{out_dir}/last_loads", f"{out_dir}/silences"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        loads = batch.where(F.col("ingested_at").isNotNull()).select(*SERIES, utc_date("ingested_at").alias("last_load"))
+        known = read_parts(spark, state, LAST_LOADS_SCHEMA)
+        days = known.unionByName(loads.where(F.col("country").isNotNull())).distinct()
+        newest = known.unionByName(loads).select(F.max("last_load")).first()[0]
+        if newest is None:
+            return
+        after = F.lead("last_load").over(Window.partitionBy(*SERIES).orderBy("last_load"))
+        silences = days.withColumn("resumed_on", after) \
+            .where(F.datediff(F.coalesce("resumed_on", F.lit(newest)), "last_load") > most_days) \
+            .select(*SERIES, F.col("last_load").alias("silent_since"),
+                    F.date_add("last_load", most_days + 1).alias("alert_date"), "resumed_on")
+        upsert_partitions(silences, output, _resumed, date="silent_since")
+        replace_table(days.groupBy(*SERIES).agg(F.max("last_load").alias("last_load")), state)
+
+    return _start(stream, apply, f"{out_dir}/_checkpoint", "silent_series", every)
+
+
+def _resumed(silences: DataFrame) -> DataFrame:
+    """One row per silence, with the day on which it ended once that is known."""
+    return silences.groupBy(*SERIES, "silent_since", "alert_date").agg(F.min("resumed_on").alias("resumed_on"))
+
+
+def read_silent_series(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The silences raised by ``silent_series_stream``; ``resumed_on`` is NULL while one lasts."""
+    return read_partitioned(spark, f"{out_dir}/silences", SILENCE_SCHEMA)
