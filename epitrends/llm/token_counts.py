@@ -5,20 +5,28 @@ before, a delete no after.  Both sides are tokenised and count with opposite
 signs, so a batch boils down to small signed sums.  These are appended to the
 store and count once the batch is entered in its list of commits; of several
 commits of one batch only the last counts, so a repeated or restarted commit
-changes nothing.  Totals are the sums over all batches.
+changes nothing, and a repetition with the same changes ends before any text is
+tokenised.  Totals are the sums over all batches.
+
+A text is split only once, whatever the number of tokenizers: its pieces are
+counted for all documents of a group, and each different piece is tokenised once.
 """
 
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitrends.llm.batches import map_rows
-from epitrends.llm.packing import word_encoder
+from epitrends.llm.packing import WordEncoder, word_encoder
+from epitrends.sources.tables import path_exists
 
+CACHED_CHARACTERS = 20_000_000
 GROUPS = ["source", "lang", "tokenizer"]
 
 
@@ -45,34 +53,73 @@ def deltas(changes: DataFrame, tokenizers: dict[str, str]) -> DataFrame:
         .where("side.doc is not null").select("side.sign", "side.doc.*")
 
     def rows(signs: list, sources: list, langs: list, texts: list) -> Iterator[tuple]:
-        sums: dict[tuple, list[int]] = {}
-        for version, file in tokenizers.items():
-            for sign, source, lang, ids in zip(signs, sources, langs, word_encoder(file).encode(texts)):
-                total = sums.setdefault((source, lang, version), [0, 0])
-                total[0] += sign
-                total[1] += sign * (len(ids) // 4)
-        return ((*group, *total) for group, total in sums.items())
-
-    counted = map_rows(signed.select("sign", "source", "lang", signed["text"].cast("binary")), rows,
+        groups: dict[tuple, tuple[Counter, list]] = {}
+        for sign, source, lang, text in zip(signs, sources, langs, texts):
+            pieces, documents = groups.setdefault((sign, source, lang), (Counter(), []))
+            pieces.update(WordEncoder.SPACED_WORDS.findall(text or ""))
+            documents.append(sign)
+        for (sign, source, lang), (pieces, documents) in groups.items():
+            for version, file in tokenizers.items():
+                yield source, lang, version, sum(documents), sign * token_counter(file).count(pieces)
+
+    counted = map_rows(signed.select("sign", "source", "lang", "text"), rows,
                        "source string, lang string, tokenizer string, documents long, tokens long")
     return counted.groupBy(*GROUPS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
+class TokenCounter:
+    """Numbers of tokens of text pieces, with those of recent pieces at hand."""
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = word_encoder(tokenizer_file).tokenizer
+        self.known: dict[str, int] = {}
+        self.characters = 0
+
+    def count(self, pieces: dict[str, int]) -> int:
+        """Tokens of all pieces, each of which occurs so many times."""
+        if self.characters > CACHED_CHARACTERS:
+            self.known.clear()
+            self.characters = 0
+        if new := [p for p in pieces if p not in self.known]:
+            self.characters += sum(map(len, new))
+            self.known.update(zip(new, (len(c.ids) for c in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return sum(n * self.known[p] for p, n in pieces.items())
+
+
+@lru_cache(maxsize=8)
+def token_counter(tokenizer_file: str) -> TokenCounter:
+    """One counter per worker process and tokenizer, kept from task to task."""
+    return TokenCounter(tokenizer_file)
+
+
 def commit(changes: DataFrame, tokenizers: dict[str, str], store: str, batch: int) -> None:
     """Count ``changes`` as batch number ``batch`` of the store, in place of any earlier commit of it.
 
     The entry in the list of commits is a single row written last: before it
     the batch counts as it did, and sums of a commit that broke off never count.
+    Where the batch's newest entry stands for the same changes and tokenizers,
+    there is nothing to do.
     """
-    mark = {"batch": F.lit(batch).cast("long"), "attempt": F.lit(time.time_ns()).cast("long")}
+    spark = changes.sparkSession
+    digest = changes.agg(F.sum(F.xxhash64("before", "after").cast("decimal(38,0)")), F.count(F.lit(1))).first()
+    contents = repr((*map(str, digest), sorted(tokenizers.items())))
+    if path_exists(spark, f"{store}/commits"):
+        newest = spark.read.schema(COMMITS).parquet(f"{store}/commits").where(F.col("batch") == batch) \
+            .agg(F.max_by("contents", "attempt")).first()[0]
+        if newest == contents:
+            return
+    attempt = time.time_ns()
+    mark = {"batch": F.lit(batch).cast("long"), "attempt": F.lit(attempt).cast("long")}
     deltas(changes, tokenizers).withColumns(mark).write.mode("append").parquet(f"{store}/sums")
-    changes.sparkSession.range(0, 1, 1, 1).select(*(c.alias(name) for name, c in mark.items())) \
-        .write.mode("append").parquet(f"{store}/commits")
+    spark.createDataFrame([(batch, attempt, contents)], COMMITS).coalesce(1).write.mode("append").parquet(f"{store}/commits")
+
+
+COMMITS = "batch long, attempt long, contents string"
 
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
     """``source, lang, tokenizer, documents, tokens`` over all committed batches; emptied groups are left out."""
-    valid = spark.read.schema("batch long, attempt long").parquet(f"{store}/commits") \
+    valid = spark.read.schema(COMMITS).parquet(f"{store}/commits") \
         .groupBy("batch").agg(F.max("attempt").alias("attempt"))
     schema = "source string, lang string, tokenizer string, documents long, tokens long, batch long, attempt long"
     return spark.read.schema(schema).parquet(f"{store}/sums").join(valid, ["batch", "attempt"]).groupBy(*GROUPS) \
