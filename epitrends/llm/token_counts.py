@@ -26,7 +26,7 @@ from epitrends.llm.batches import map_rows
 from epitrends.llm.packing import WordEncoder, word_encoder
 from epitrends.sources.tables import path_exists
 
-CACHED_CHARACTERS = 20_000_000
+CACHED_CHARACTERS = 27_000_000
 GROUPS = ["source", "lang", "tokenizer"]
 
 
@@ -59,8 +59,8 @@ def deltas(changes: DataFrame, tokenizers: dict[str, str]) -> DataFrame:
             pieces.update(WordEncoder.SPACED_WORDS.findall(text or ""))
             documents.append(sign)
         for (sign, source, lang), (pieces, documents) in groups.items():
-            for version, file in tokenizers.items():
-                yield source, lang, version, sum(documents), sign * token_counter(file).count(pieces)
+            for version, tokens in zip(tokenizers, token_counter(tuple(tokenizers.values())).count(pieces)):
+                yield source, lang, version, sum(documents), sign * tokens
 
     counted = map_rows(signed.select("sign", "source", "lang", "text"), rows,
                        "source string, lang string, tokenizer string, documents long, tokens long")
@@ -68,28 +68,39 @@ def deltas(changes: DataFrame, tokenizers: dict[str, str]) -> DataFrame:
 
 
 class TokenCounter:
-    """Numbers of tokens of text pieces, with those of recent pieces at hand."""
+    """Numbers of tokens of text pieces by several tokenizers, with those of recent pieces at hand.
 
-    def __init__(self, tokenizer_file: str):
-        self.tokenizer = word_encoder(tokenizer_file).tokenizer
+    A piece's numbers are kept in one integer, ``BITS`` for each tokenizer, so
+    that millions of pieces fit and are added up for all tokenizers at once.
+    """
+
+    BITS = 48
+
+    def __init__(self, tokenizer_files: tuple[str, ...]):
+        self.tokenizers = [word_encoder(file).tokenizer for file in tokenizer_files]
         self.known: dict[str, int] = {}
         self.characters = 0
 
-    def count(self, pieces: dict[str, int]) -> int:
-        """Tokens of all pieces, each of which occurs so many times."""
+    def count(self, pieces: dict[str, int]) -> list[int]:
+        """Each tokenizer's tokens of all pieces, which occur so many times."""
         if self.characters > CACHED_CHARACTERS:
             self.known.clear()
             self.characters = 0
         if new := [p for p in pieces if p not in self.known]:
             self.characters += sum(map(len, new))
-            self.known.update(zip(new, (len(c.ids) for c in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return sum(n * self.known[p] for p, n in pieces.items())
-
-
-@lru_cache(maxsize=8)
-def token_counter(tokenizer_file: str) -> TokenCounter:
-    """One counter per worker process and tokenizer, kept from task to task."""
-    return TokenCounter(tokenizer_file)
+            numbers = [0] * len(new)
+            for i, tokenizer in enumerate(self.tokenizers):
+                coded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+                numbers = [n + (len(c) << self.BITS * i) for n, c in zip(numbers, coded)]
+            self.known.update(zip(new, numbers))
+        total = sum(n * self.known[p] for p, n in pieces.items())
+        return [total >> self.BITS * i & (1 << self.BITS) - 1 for i in range(len(self.tokenizers))]
+
+
+@lru_cache(maxsize=1)
+def token_counter(tokenizer_files: tuple[str, ...]) -> TokenCounter:
+    """One counter per worker process, kept from task to task."""
+    return TokenCounter(tokenizer_files)
 
 
 def commit(changes: DataFrame, tokenizers: dict[str, str], store: str, batch: int) -> None:
