@@ -24,6 +24,7 @@ from epitrends.plans import growth as G
 from epitrends.plans import models as M
 from epitrends.plans import places as P
 from epitrends.plans import published as R
+from epitrends.plans import publishing as B
 from epitrends.plans import series_fits as F
 from epitrends.plans import storage as S
 from epitrends.plans import quality as Q
@@ -538,6 +539,12 @@ def clean_observations(spark: SparkSession, data_dir: str, trim: bool = False) -
     return write_table(L.clean_observations(lines, trim=trim), run_folder(spark, "clean_observations"))
 
 
+def publish_checked_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish all good delivered files to the table in ``folder`` at once; return what happened to each file."""
+    return B.publish_checked_files(
+        _lines(spark, data_dir), folder or run_folder(spark, "published_files"), run_folder(spark, "checked_files"))
+
+
 # --------------------------------------------------------------------------
 # Dashboard
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitrends.plans import analyses as A
+from epitrends.plans import publishing as P
 from epitrends.plans import storage as S
 from epitrends.plans.exports import REPORT_PRODUCERS, export_reports
 from epitrends.plans.quality import utc_date
@@ -195,3 +196,32 @@ def test_dashboard_reads_exported_reports(spark):
     monthly = [tuple(r) for r in D.dash_monthly_new_cases(read("monthly_new_report")).collect()]
     assert sorted(monthly) == [("1-2021", 94.0), ("10-2020", 5.0), ("9-2020", 81.0)]
     assert D.dash_daily_new_cases(read("daily_new_report")).count() == 5
+
+
+def test_files_are_published_whole_and_replaced(spark, monkeypatch):
+    good = [f"{i},2020-05-0{i},North,Arland,u,{i}0,1,0" for i in range(1, 6)]
+    bad = good[:3] + ["<html>", "junk"]
+
+    def lines(files):
+        rows = [(n * 100 + i, name, i + 1, text) for n, (name, texts) in enumerate(files.items()) for i, text in enumerate(texts)]
+        return spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
+
+    def published():
+        return sorted((r.file_name, r.line_no, r.confirmed) for r in P.read_published(spark, folder).collect())
+
+    folder = os.path.join(fresh("files"), "t")
+    first = lines({"a.csv": good + good[:1], "b.csv": good[:2], "c.csv": bad})
+    verdicts = P.publish_checked_files(first, folder, f"{folder}-run1").collect()
+    assert {tuple(r) for r in verdicts} == {("a.csv", 6, 0, True, 6), ("b.csv", 2, 0, True, 2), ("c.csv", 5, 2, False, 0)}
+    before = published()
+    assert len(before) == 8 and spark.read.parquet(f"{folder}-run1/held_back").count() == 5
+
+    second = lines({"b.csv": good[3:4], "c.csv": good, "a.csv": bad})  # "a.csv" keeps its earlier rows
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(P, "publish", lambda *_: 1 / 0)
+        P.publish_checked_files(second, folder, f"{folder}-run2")
+    assert published() == before
+    for run in ("run3", "run4"):
+        P.publish_checked_files(second, folder, f"{folder}-{run}")
+        assert published() == [r for r in before if r[0] == "a.csv"] + [("b.csv", 1, 40.0)] + [
+            ("c.csv", i, i * 10.0) for i in range(1, 6)]
