@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epitrends.functions import finite
 from epitrends.operators.counters import series_peaks
 from epitrends.plans import analyses as A
+from epitrends.plans import curves as C
 from epitrends.plans import dashboard as D
 from epitrends.plans import exports as E
 from epitrends.plans import growth as G
@@ -27,6 +28,7 @@ from epitrends.plans import published as R
 from epitrends.plans import publishing as B
 from epitrends.plans import series_fits as F
 from epitrends.plans import storage as S
+from epitrends.plans import summaries as U
 from epitrends.plans import quality as Q
 from epitrends.plans import trends as T
 from epitrends.sources import lines as L
@@ -454,6 +456,21 @@ def repaired_series_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return F.repaired_series_counters(_obs(spark, data_dir))
 
 
+def country_reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people each case infects, per country and day, with its credible interval."""
+    return C.country_reproduction_number(_obs(spark, data_dir))
+
+
+def similar_country_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five countries whose epidemic took the most similar course to each country's."""
+    return C.similar_country_curves(_obs(spark, data_dir))
+
+
+def period_increase_quantiles(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store daily summaries of all series' new cases; return percentiles of every month, year and all time from them."""
+    return U.period_increase_quantiles(U.write_daily_summaries(_obs(spark, data_dir), folder or run_folder(spark, "daily_summaries")))
+
+
 # --------------------------------------------------------------------------
 # Data quality
 
