@@ -57,8 +57,10 @@ def gamma_quantiles(shape: np.ndarray, share: float, start: float) -> np.ndarray
 
     low, high = np.maximum(mean - 9 * deviation, -1), mean + 9 * deviation
     whole, d = integral(low, high), mean + start * deviation
-    for _ in range(8):
-        d = np.clip(d - (integral(low, d) - share * whole) / density(d), low + 1e-9, high)
+    for _ in range(12):
+        before, d = d, np.clip(d - (integral(low, d) - share * whole) / density(d), low + 1e-9, high)
+        if (np.abs(d - before) < 1e-9 * deviation).all():
+            break
     return (a * (1 + d) ** 3)[:, 0]
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from epitrends.functions import iso_month
 from epitrends.operators.counters import join_null_safe, nonnull_increments
 from epitrends.plans.quality import utc_date
 from epitrends.plans.storage import (
@@ -36,6 +37,7 @@ from epitrends.plans.storage import (
     merge_series_day_peaks,
     read_partitioned,
     refresh_world_daily,
+    replace_months,
     touched_months,
     upsert_partitions,
 )
@@ -243,34 +245,52 @@ def _newest_wins(rows: DataFrame) -> DataFrame:
     return best.select(*keys, *[F.col(f"_w.{v}").alias(v) for v in _INC_VALUES], F.col("_w._version").alias("_version"))
 
 
+def _month_ends(peaks: DataFrame) -> DataFrame:
+    """Each series' last known values of every month, dated on the month's last day."""
+    newest = [F.max(F.when(F.col(m).isNotNull(), F.struct(DATE, m)))[m].alias(m) for m in MEASURES]
+    return peaks.groupBy(*SERIES, F.last_day(DATE).alias("_end")).agg(*newest).withColumnRenamed("_end", DATE)
+
+
+def _touched_or_next(own: Column) -> Column:
+    """Whether a row is touched itself or, for any measure, follows a touched row without another value in between."""
+    earlier = Window.partitionBy(*SERIES).orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
+    follows = [
+        F.coalesce(F.last(F.when(F.col(m).isNotNull(), own), ignorenulls=True).over(earlier), F.lit(False)) for m in MEASURES
+    ]
+    return reduce(Column.__or__, follows, own)
+
+
 def series_increments_stream(stream: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Per-series daily increments kept correct when late or corrected rows arrive.
 
     A micro-batch folds its rows into the series-day peaks and replaces the
     increments that this can change: those of the touched days and, for each
-    measure, of the next day that has a value.
+    measure, of the next day that has a value.  Only the months that hold such
+    days are read; of all others the series' last values are enough, which a
+    table of their own keeps, with one row per series and month.
     """
-    state, output = f"{out_dir}/series_days", f"{out_dir}/increments"
+    state, ends, output = (f"{out_dir}/{table}" for table in ("series_days", "month_ends", "increments"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.where(F.col(DATE).isNotNull())
-        if not merge_series_day_peaks(rows, state):
+        months = merge_series_day_peaks(rows, state)
+        if not months:
             return
+        replace_months(_month_ends(read_partitioned(spark, state, PEAK_SCHEMA, months)), ends, months)
         touched = rows.groupBy(*SERIES).agg(F.collect_set(DATE).alias("_days"))
-        peaks = read_partitioned(spark, state, PEAK_SCHEMA)
-        series_rows = join_null_safe(peaks, touched, SERIES).withColumn("_own", F.array_contains("_days", F.col(DATE)))
-        earlier = Window.partitionBy(*SERIES).orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
-        follows = [
-            F.coalesce(F.last(F.when(F.col(m).isNotNull(), F.col("_own")), ignorenulls=True).over(earlier), F.lit(False))
-            for m in MEASURES
-        ]
-        flagged = series_rows.withColumn("_changed", reduce(Column.__or__, follows, F.col("_own")))
-        inc = nonnull_increments(flagged, MEASURES, DATE, SERIES)
-        changed = inc.where("_changed").select(
+        last_values = join_null_safe(read_partitioned(spark, ends, PEAK_SCHEMA), touched, SERIES)
+        own_month = F.exists("_days", lambda day: F.last_day(day) == F.col(DATE))
+        needed = touched_months(last_values.withColumn("_changed", _touched_or_next(own_month)).where("_changed"))
+        days = join_null_safe(read_partitioned(spark, state, PEAK_SCHEMA, needed), touched, SERIES)
+        known = days.withColumn("_day", F.lit(True)).unionByName(
+            last_values.where(~iso_month(DATE).isin(needed)).withColumn("_day", F.lit(False)))
+        own_day = F.col("_day") & F.array_contains("_days", F.col(DATE))
+        inc = nonnull_increments(known.withColumn("_changed", _touched_or_next(own_day)), MEASURES, DATE, SERIES)
+        changed = inc.where(F.col("_changed") & F.col("_day")).select(
             *SERIES, DATE, *_INC_VALUES, F.lit(batch_id).cast("long").alias("_version")
         )
-        upsert_partitions(changed, output, _newest_wins)
+        upsert_partitions(changed, output, _newest_wins, needed)
 
     return _start(stream, apply, f"{out_dir}/_checkpoint", "series_increments", every)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 import time
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +96,30 @@ def test_other_streams_equal_their_batch_definitions(spark, obs):
     assert [(r.sno, r.lateness_days) for r in late] == [(17, 47)]
     on_time = as_rows(S.read_partitioned(spark, f"{out}/on_time/world_daily", S.TOTALS_SCHEMA).collect())
     assert on_time == as_rows(A.world_daily_totals(golden(spark)).collect())
+
+
+def test_increments_stay_right_when_late_rows_reach_over_months(spark, monkeypatch):
+    rng = random.Random(6)
+    start, batches = date(2020, 1, 1), []
+    for number in range(7):  # made-up deliveries: some series stay silent for months, late rows fill the gaps
+        days = [rng.randrange(400) for _ in range(12)] if number else list(range(0, 400, 9))
+        batches.append([(number, start + timedelta(d), rng.choice([None, "North"]), rng.choice(["Arland", "Borea"]), None,
+                         *[rng.choice([None, float(rng.randrange(50))]) for _ in range(3)], "f.csv", datetime(2021, 3, 1 + number))
+                        for d in days])
+    batches[-1] = [(9, date(2020, 3, 5), None, "Arland", None, 99.0, None, None, "f.csv", datetime(2021, 3, 9))]
+    base = tempfile.mkdtemp(prefix="epitrends-late-")
+    landing, read = os.path.join(base, "landing"), []
+    os.makedirs(landing)
+
+    def spy(session, path, schema, months=None):
+        if path.endswith("series_days"):
+            read.append(months)
+        return S.read_partitioned(session, path, schema, months)
+
+    monkeypatch.setattr(D, "read_partitioned", spy)
+    for i, rows in enumerate(batches):
+        land(spark, spark.createDataFrame(rows, DELIVERY_SCHEMA), landing, f"d{i}", i)
+    D.run_until_caught_up(D.series_increments_stream(D.read_delivery_stream(spark, landing, 1), base))
+    everything = spark.createDataFrame([r for rows in batches for r in rows], DELIVERY_SCHEMA)
+    assert as_rows(D.read_series_increments(spark, base).collect()) == as_rows(T.series_daily_increments(everything).collect())
+    assert len(read) == 14 and None not in read and len(read[-1]) < 6
