@@ -8,9 +8,10 @@ sets recall: vectors without any structure need a large one, clustered ones
 reach the same recall with little.  Codebooks are fitted on a bounded sample;
 every vector is filed.
 
-Cells of one first-half centroid are kept together.  A query goes to each such
-row that it reaches, with the summed distance at which its walk ended, and
-there takes the cells within that distance.
+Cells of one first-half centroid are kept together, in blocks of bounded size.
+A query goes to each such block that it reaches, with the summed distance at
+which its walk ended, and there takes the cells within that distance.  Vectors
+move once; of the queries there is a copy for each block reached.
 """
 
 from __future__ import annotations
@@ -23,14 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitrends.llm.batches import map_groups, stored
+from epitrends.llm.batches import stored
 
 FITTED_ON = 20_000
 VECTORS_PER_CELL = 4
 MOST_CENTROIDS = 1024
 SHARE = 0.45
 LEAST_COMPARED = 2000
-ROWS_PER_BLOCK = 5000
+ROWS_PER_BLOCK = 20_000
+WALKS_PER_TASK = 200
+SCORES_AT_ONCE = 1_000_000
 
 
 def usable(vector: Column) -> Column:
@@ -64,13 +67,14 @@ def cells_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[i
             heapq.heappush(heap, (first[a[i + 1]] + second[b[0]], i + 1, 0))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = SHARE) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = SHARE,
+            least: int = LEAST_COMPARED) -> DataFrame:
     """The ``k`` nearest found of each query: ``query_id, rank, vec_id, score``.
 
     ``vectors`` and ``queries`` have ``vec_id`` and ``embedding``; a query is
     never its own neighbour.  Scores are cosines in double precision, ties go to
     the smaller ``vec_id``.  Each query is compared with the vectors of its
-    nearest cells, at least ``share`` of all and ``LEAST_COMPARED``.  Vectors
+    nearest cells, at least ``share`` of all and ``least``.  Vectors
     that are missing, zero, of another than the usual length, or hold missing or
     non-finite components take no part, nor do rows without a ``vec_id``.  Of exactly equal vectors the
     ``k + 1`` smallest ids are enough to answer any query; the rest are left
@@ -97,8 +101,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = S
     for row in filed.groupBy("first", "second").count().toLocalIterator():  # a row per cell at most
         held[row["first"], row["second"]] = row["count"]
     queries = queries.where(dimension)
-    probes = _probes(queries, books, half, held, max(k + 1, LEAST_COMPARED, share * held.sum()))
-    return _reranked(filed, probes, books, half, held, queries.count(), k)
+    tasks = max(1, -(-queries.count() // WALKS_PER_TASK))
+    probes = _probes(queries.repartition(tasks), books, half, held, max(k + 1, least, share * held.sum()))
+    return _reranked(filed, probes, books, half, held, k)
 
 
 def _filed(entries: DataFrame, books: list[np.ndarray], half: int) -> DataFrame:
@@ -142,67 +147,74 @@ def _walk(first: np.ndarray, second: np.ndarray, held: np.ndarray, wanted: float
     return float(first[i] + second[j]) + 1e-9
 
 
-def _reranked(filed: DataFrame, probes: DataFrame, books: list[np.ndarray], half: int, held: np.ndarray,
-              asking: int, k: int) -> DataFrame:
+def _reranked(filed: DataFrame, probes: DataFrame, books: list[np.ndarray], half: int, held: np.ndarray, k: int) -> DataFrame:
     """Exact scores of the vectors in the probed cells.
 
-    Vectors and queries are both dealt into blocks, so one comparison holds
-    about ``ROWS_PER_BLOCK`` of each, however many share a centroid.
+    A task holds one block of about ``ROWS_PER_BLOCK`` vectors at a time and lets
+    the queries that reach it, however many, pass by.
     """
     parts = np.maximum(1, -(-held.sum(1) // ROWS_PER_BLOCK))
-    query_parts = max(1, -(-asking // ROWS_PER_BLOCK))
 
     @F.arrow_udf("long")
     def blocks(first: pa.Array) -> pa.Array:
         return pa.array(parts[first.to_numpy()])
 
-    def every(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-
-    entries = filed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks("first"))) \
-        .withColumn("query_block", every(F.lit(query_parts).cast("long")))
-    asked = probes.withColumn("block", every(blocks("first"))) \
-        .withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_parts).cast("long")))
-    rows = entries.withColumn("reach", F.lit(None).cast("double")) \
-        .unionByName(asked.withColumn("second", F.lit(None).cast("long")))
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids, first, *blocks_of = (table[c].to_numpy() for c in ("vec_id", "first", "block", "query_block"))
-        second, reach = table["second"].fill_null(-1).to_numpy(), table["reach"].fill_null(0).to_numpy()
-        matrix = _matrix(table["embedding"].combine_chunks())
-        norms = np.sqrt((matrix * matrix).sum(1))
-        change = np.any([key[1:] != key[:-1] for key in (first, *blocks_of)], axis=0)
-        edges = np.flatnonzero(np.r_[True, change, True])
-        found: list[tuple[np.ndarray, ...]] = []
-        for lo, hi in zip(edges, edges[1:]):
-            entry, asking = lo + np.flatnonzero(second[lo:hi] >= 0), lo + np.flatnonzero(second[lo:hi] < 0)
-            for at in range(0, len(asking) if len(entry) else 0, 256):
-                query = asking[at:at + 256]
-                unit = _unit(matrix[query])
-                distance = _distances(unit[:, :half], books[0][first[lo], None]) + _distances(unit[:, half:], books[1])
-                inside = (distance <= reach[query][:, None])[:, second[entry]]
-                found.append(_best(matrix, norms, ids, query, entry, inside, k))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, int)] * 2 + [np.empty(0)]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
-
-    scored = map_groups(rows, ["first", "block", "query_block"], compare,
-                        "query_id long, vec_id long, score double", max_rows=10_000)
+    entries = filed.withColumns({"block": F.pmod(F.xxhash64("vec_id"), blocks("first")), "reach": F.lit(None).cast("double")})
+    asked = probes.withColumns({
+        "block": F.explode(F.sequence(F.lit(0).cast("long"), blocks("first") - 1)), "second": F.lit(None).cast("long")})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, waiting, vectors = None, [], None
+        for batch in batches:
+            keys = [batch["first"].to_numpy(), batch["block"].to_numpy(),
+                    batch["reach"].is_valid().to_numpy(zero_copy_only=False)]
+            change = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+            edges = np.flatnonzero(np.r_[True, change, True]) if batch.num_rows else []
+            for lo, hi in zip(edges, edges[1:]):
+                first, number, asks = (key[lo] for key in keys)
+                if block != (first, number):
+                    block, waiting, vectors = (first, number), [], None
+                if not asks:
+                    waiting.append(batch.slice(lo, hi - lo))
+                    continue
+                if vectors is None and waiting:
+                    vectors = _Vectors(pa.Table.from_batches(waiting).combine_chunks().to_batches()[0])
+                step = max(1, SCORES_AT_ONCE // len(vectors.ids)) if vectors else hi - lo
+                for at in range(lo, hi if vectors else lo, step):
+                    part = batch.slice(at, min(step, hi - at))
+                    queries, reach = _Vectors(part), part["reach"].to_numpy()
+                    unit = _unit(queries.matrix)
+                    distance = _distances(unit[:, :half], books[0][first, None]) + _distances(unit[:, half:], books[1])
+                    inside = (distance <= reach[:, None])[:, vectors.second]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in _best(queries, vectors, inside, k)],
+                                                     names=["query_id", "vec_id", "score"])
+
+    # Vectors have no reach, so they come before the queries of their block.
+    scored = entries.unionByName(asked).repartition("first", "block").sortWithinPartitions("first", "block", "reach") \
+        .mapInArrow(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scored.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
 
 
-def _best(matrix: np.ndarray, norms: np.ndarray, ids: np.ndarray, query: np.ndarray, entry: np.ndarray,
-          inside: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The best ``k`` entries ``inside`` each query's reach, ties included: query ids, entry ids and scores."""
-    close = (matrix[query] @ matrix[entry].T) / norms[entry] / norms[query][:, None]
-    close[~inside | (ids[query][:, None] == ids[entry])] = -np.inf
-    least = np.partition(close, -k, 1)[:, -k] if len(entry) > k else np.full(len(query), -2.0)
-    q, e = np.nonzero(close >= np.maximum(least, -2.0)[:, None] - 1e-9)
-    q, e = query[q], entry[e]
+class _Vectors:
+    """Ids, vectors and their lengths of a batch, and the second-half centroids of filed ones."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        self.ids, self.matrix = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
+        self.norms = np.sqrt((self.matrix * self.matrix).sum(1))
+        self.second = batch["second"].fill_null(-1).to_numpy()
+
+
+def _best(queries: _Vectors, vectors: _Vectors, inside: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The best ``k`` vectors ``inside`` each query's reach, ties included: query ids, vector ids and scores."""
+    close = (queries.matrix @ vectors.matrix.T) / vectors.norms / queries.norms[:, None]
+    close[~inside | (queries.ids[:, None] == vectors.ids)] = -np.inf
+    least = np.partition(close, -k, 1)[:, -k] if close.shape[1] > k else np.full(len(close), -2.0)
+    q, v = np.nonzero(close >= np.maximum(least, -2.0)[:, None] - 1e-9)
     # Summed row by row, so that equal vectors get equal scores wherever they stand.
-    return ids[q], ids[e], (matrix[q] * matrix[e]).sum(1) / (norms[q] * norms[e])
+    scores = (queries.matrix[q] * vectors.matrix[v]).sum(1) / (queries.norms[q] * vectors.norms[v])
+    return queries.ids[q], vectors.ids[v], scores
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
