@@ -4,8 +4,13 @@ Besides assignments, cloud access ids and long hexadecimal runs, a string is
 reported when it stands just after a sensitive word and zstandard, primed with
 common identifiers and the text around the string, saves next to nothing over
 the same characters in random order: names, paths and words repeat something
-already seen, keys don't.  A name that is new to the text can't be told that
-way, but by its letter pairs.
+already seen, keys don't.  Of what compression finds, names that are merely new
+to the text are told from keys by their letter pairs.
+
+Limits of that search: a string needs 16 characters, as shorter ones give
+compression too little to go by, and must start within ``REACH`` characters
+after the sensitive word.  About 1 in 100 random keys of 16 letters and digits
+reads like words and is missed.
 """
 
 from __future__ import annotations
@@ -152,9 +157,9 @@ def _novel(text: str, known: list[Secret]) -> list[Secret]:
                 continue
             judged.add(start)
             end = CANDIDATE.match(text, start).end()
-            if taken.find(b"x", start, end) >= 0 or reads_like_words(text[start:end]):
+            if taken.find(b"x", start, end) >= 0:
                 continue
             around = text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]
-            if is_novel(text[start:end], around):
+            if is_novel(text[start:end], around) and not reads_like_words(text[start:end]):
                 found.append(Secret("novel", start, end, start))
     return found
