@@ -93,10 +93,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; each needs a ``length`` from 1 to ``capacity``.
 
-    Offsets of a sequence leave no gaps.  All other columns pass through;
-    pieces of one length are interchangeable.
+    Offsets of a sequence leave no gaps.  All other columns pass through, but
+    places from an earlier packing are replaced; pieces of one length are
+    interchangeable.
     """
-    pieces = stored(pieces)
+    pieces = stored(pieces.drop("sequence_id", "offset")).select("length", F.struct("*").alias("piece"))
     counts = pieces.groupBy("length").count().collect()  # one row per length at most
     slots = fill_sequences({r["length"]: r["count"] for r in counts}, capacity)
     keys = np.array([(length << 40) + rank for length, rank, _, _ in slots], np.int64)
@@ -111,7 +112,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
                                           names=["sequence_id", "offset"])
 
     ranked = _ranked(pieces, sum(r["count"] for r in counts))
-    return ranked.withColumn("_place", place("length", "_rank")).select(*pieces.columns, "_place.*")
+    return ranked.withColumn("_place", place("length", "_rank")).select("piece.*", "_place.*")
 
 
 def fill_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
@@ -170,7 +171,7 @@ def _ranked(pieces: DataFrame, total: int) -> DataFrame:
     length which many copies share is spread over tasks.
     """
     parts = total // ROWS_PER_RANKING + 1
-    mixed = pieces.withColumn("_mix", F.xxhash64(*pieces.columns)).withColumn("_part", F.pmod("_mix", F.lit(parts)))
+    mixed = pieces.withColumn("_mix", F.xxhash64("piece")).withColumn("_part", F.pmod("_mix", F.lit(parts)))
     before = mixed.groupBy("length", "_part").count().withColumn(
         "_before", F.sum("count").over(Window.partitionBy("length").orderBy("_part")) - F.col("count")).drop("count")
     within = F.row_number().over(Window.partitionBy("length", "_part").orderBy("_mix")) - 1
