@@ -241,13 +241,12 @@ _INC_VALUES = ["new_confirmed", "new_deaths", "new_recovered"]
 
 def _newest_wins(rows: DataFrame) -> DataFrame:
     keys = SERIES + [DATE]
-    best = rows.groupBy(*keys).agg(F.max(F.struct("_version", *_INC_VALUES)).alias("_w"))
-    return best.select(*keys, *[F.col(f"_w.{v}").alias(v) for v in _INC_VALUES], F.col("_w._version").alias("_version"))
+    return rows.groupBy(*keys).agg(*[F.max_by(v, "_version").alias(v) for v in _INC_VALUES], F.max("_version").alias("_version"))
 
 
 def _month_ends(peaks: DataFrame) -> DataFrame:
     """Each series' last known values of every month, dated on the month's last day."""
-    newest = [F.max(F.when(F.col(m).isNotNull(), F.struct(DATE, m)))[m].alias(m) for m in MEASURES]
+    newest = [F.max_by(m, F.when(F.col(m).isNotNull(), F.col(DATE))).alias(m) for m in MEASURES]
     return peaks.groupBy(*SERIES, F.last_day(DATE).alias("_end")).agg(*newest).withColumnRenamed("_end", DATE)
 
 
@@ -279,14 +278,16 @@ def series_increments_stream(stream: DataFrame, out_dir: str, every: str | None
             return
         replace_months(_month_ends(read_partitioned(spark, state, PEAK_SCHEMA, months)), ends, months)
         touched = rows.groupBy(*SERIES).agg(F.collect_set(DATE).alias("_days"))
-        last_values = join_null_safe(read_partitioned(spark, ends, PEAK_SCHEMA), touched, SERIES)
+        # The lists of days become flags before the windows, so that they aren't shuffled with every row.
         own_month = F.exists("_days", lambda day: F.last_day(day) == F.col(DATE))
-        needed = touched_months(last_values.withColumn("_changed", _touched_or_next(own_month)).where("_changed"))
-        days = join_null_safe(read_partitioned(spark, state, PEAK_SCHEMA, needed), touched, SERIES)
+        last_values = join_null_safe(read_partitioned(spark, ends, PEAK_SCHEMA), touched, SERIES) \
+            .withColumn("_own", own_month).drop("_days")
+        needed = touched_months(last_values.withColumn("_changed", _touched_or_next(F.col("_own"))).where("_changed"))
+        days = join_null_safe(read_partitioned(spark, state, PEAK_SCHEMA, needed), touched, SERIES) \
+            .withColumn("_own", F.array_contains("_days", F.col(DATE))).drop("_days")
         known = days.withColumn("_day", F.lit(True)).unionByName(
-            last_values.where(~iso_month(DATE).isin(needed)).withColumn("_day", F.lit(False)))
-        own_day = F.col("_day") & F.array_contains("_days", F.col(DATE))
-        inc = nonnull_increments(known.withColumn("_changed", _touched_or_next(own_day)), MEASURES, DATE, SERIES)
+            last_values.where(~iso_month(DATE).isin(needed)).withColumns({"_own": F.lit(False), "_day": F.lit(False)}))
+        inc = nonnull_increments(known.withColumn("_changed", _touched_or_next(F.col("_own"))), MEASURES, DATE, SERIES)
         changed = inc.where(F.col("_changed") & F.col("_day")).select(
             *SERIES, DATE, *_INC_VALUES, F.lit(batch_id).cast("long").alias("_version")
         )

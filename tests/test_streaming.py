@@ -98,6 +98,13 @@ def test_other_streams_equal_their_batch_definitions(spark, obs):
     assert on_time == as_rows(A.world_daily_totals(golden(spark)).collect())
 
 
+def test_increments_are_merged_without_sorting(spark):
+    days = spark.range(3).selectExpr("'a' country", "'b' province", "date'2020-03-01' observation_date", "1D confirmed", "2D deaths",
+                                     "3D recovered", "4D new_confirmed", "5D new_deaths", "6D new_recovered", "id _version")
+    for merged in (D._month_ends(days), D._newest_wins(days)):
+        assert "SortAggregate" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_increments_stay_right_when_late_rows_reach_over_months(spark, monkeypatch):
     rng = random.Random(6)
     start, batches = date(2020, 1, 1), []
