@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from epitrends.llm import simhash, suffix_arrays, suffix_automata
-from epitrends.llm.passages import merged, with_spans
+from epitrends.llm.passages import SLICE, merged, with_spans
 
 SCHEMA = "doc_id long, text string, spans string, row int"  # names that the operators use themselves
 
@@ -62,6 +62,12 @@ def test_byte_strings(spark, later_only, crowd):
     assert sorted((-1 if i is None else i, t) for i, t in got) == sorted(expected)
 
 
+@pytest.mark.parametrize("later_only", [False, True])
+def test_slices_are_shuffled_once(spark, later_only):
+    settled = suffix_arrays.repeats(30, later_only)._settle(spark.createDataFrame([], SLICE))
+    assert settled._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_word_passages(spark):
     docs, size = made_up_docs(2), 8
     texts = [(-1 if d[0] is None else d[0], (d[1] or "").split()) for d in docs]
